@@ -22,6 +22,7 @@ from traywise.operators import usage_layout as UL
 from traywise.plans import efficiency as EF
 from traywise.plans import forecasting as FP
 from traywise.plans import scenarios as SC
+from traywise.plans import table_reports as TR
 from traywise.plans import workbooks as WB
 from traywise.schemas import METRIC_COLUMNS, PLAN_COLUMNS, WEEKLY_USAGE
 from traywise.sources import keyed_table as KT
@@ -72,22 +73,12 @@ def efficiency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_coverage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store row count, first and last date and days with a plan in daily sales."""
-    daily = _t(spark, tables_dir, "daily_sales")
-    return daily.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"), F.count("bread_total_projection").alias("days_with_plan"))
+    return TR.daily_coverage_profile(_t(spark, tables_dir, "daily_sales"))
 
 
 def duplicate_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store weeks carried by more than one bread usage record (they make joins fan out)."""
-    weekly = _t(spark, tables_dir, "weekly_usage").filter(
-        (F.col("item") == BREAD_ITEM) & F.col("week").isNotNull())
-    return (
-        weekly.groupBy("store_id", "week")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("file").alias("n_files"),
-             F.array_sort(F.collect_set("year")).alias("years"))
-        .filter(F.col("n_records") > 1)
-    )
+    return TR.duplicate_weekly_reports(_t(spark, tables_dir, "weekly_usage"))
 
 
 def csv_round_trip_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traywise import BREAD_ITEM
+from traywise.functions import sql_text as S
 from traywise.functions.calendar import ANCHOR, WEEKS
 from traywise.operators import inventory as inv
 
@@ -137,3 +138,88 @@ def correlation_matrix(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS,
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("corr")))
     return moments.select(*keys, F.explode(F.array(*entries)).alias("e")).select(
         *keys, "e.col_a", "e.col_b", "e.corr")
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB SQL stating what the queries above return, over tables registered as
+# views under their names; used to test the Spark plans.
+
+_EFF_BASE = f"""
+WITH rollup AS (
+    SELECT store_id, {S.week_index()} AS week,
+           coalesce(sum(bread_am_projection), 0) AS projected_am,
+           coalesce(sum(bread_pm_projection), 0) AS projected_pm,
+           coalesce(sum(bread_total_projection), 0) AS projected_total,
+           coalesce(sum(total_sales), 0) AS total_sales
+    FROM daily_sales WHERE {S.in_horizon()}
+    GROUP BY 1, 2
+), joined AS (
+    SELECT r.*, w.actual_usage, w.theoretical_usage, w.adjusted_sales, w.usage_variance,
+           w.usage_variance_usd, w.actual_upk, w.avg_upk, w.upk_variance, w.actual_cogs_pct,
+           w.theoretical_cogs_pct, w.cogs_pct_variance, w.year, w.file,
+           r.projected_total * 12 AS projected_breads
+    FROM rollup r JOIN weekly_usage w ON r.store_id = w.store_id AND r.week = w.week
+    WHERE w.item = 'French Bread 32 ct'
+), derived AS (
+    SELECT *,
+           projected_breads - actual_usage AS projected_vs_actual_usage,
+           projected_breads - theoretical_usage AS projected_vs_theoretical_usage,
+           (projected_breads - actual_usage) * usage_variance_usd / nullif(usage_variance, 0)
+               AS "projected_vs_actual_usage_$",
+           0.0 - usage_variance AS unused_breads_from_usage_variance,
+           0.0 - usage_variance_usd AS "unused_breads_$",
+           projected_breads - theoretical_usage AS projected_unused_breads_vs_theoretical,
+           (projected_breads - theoretical_usage) - (0.0 - usage_variance) AS projected_unused_gap,
+           actual_usage / nullif(projected_total, 0) AS actual_per_projected_unit,
+           theoretical_usage / nullif(projected_total, 0) AS theoretical_per_projected_unit,
+           usage_variance / nullif(projected_total, 0) AS usage_variance_per_projected_unit,
+           projected_total * avg(theoretical_usage / nullif(projected_total, 0))
+               OVER (PARTITION BY store_id) AS projected_as_theoretical_usage
+    FROM joined
+)
+"""
+
+PROJECTION_EFFICIENCY_SQL = _EFF_BASE + """
+SELECT store_id, week, projected_am, projected_pm, projected_total, total_sales,
+       actual_usage, theoretical_usage, adjusted_sales, usage_variance, usage_variance_usd,
+       actual_upk, avg_upk, upk_variance, actual_cogs_pct, theoretical_cogs_pct, cogs_pct_variance,
+       year, file, projected_breads, projected_vs_actual_usage, projected_vs_theoretical_usage,
+       "projected_vs_actual_usage_$", unused_breads_from_usage_variance, "unused_breads_$",
+       projected_unused_breads_vs_theoretical, projected_unused_gap, actual_per_projected_unit,
+       theoretical_per_projected_unit, usage_variance_per_projected_unit,
+       projected_as_theoretical_usage,
+       projected_as_theoretical_usage - theoretical_usage AS projected_vs_theoretical_error,
+       projected_as_theoretical_usage - actual_usage AS projected_vs_actual_error
+FROM derived
+"""
+
+STORE_PROJECTION_SCALE_SQL = _EFF_BASE + """
+SELECT store_id, count(*) AS weeks, avg(theoretical_usage / nullif(projected_total, 0)) AS scale
+FROM derived GROUP BY store_id
+"""
+
+STORE_WASTE_COST_SQL = _EFF_BASE + """
+SELECT store_id, count(*) AS weeks,
+       coalesce(sum(unused_breads_from_usage_variance), 0) AS unused_breads,
+       coalesce(sum("unused_breads_$"), 0) AS unused_cost,
+       coalesce(sum("projected_vs_actual_usage_$"), 0) AS gap_cost
+FROM derived GROUP BY store_id
+"""
+
+_CORR_VALUES = ", ".join(f"('{c}', \"{c}\")" for c in CORRELATION_COLUMNS)
+
+CORRELATION_MATRIX_SQL = _EFF_BASE + f"""
+, numbered AS (SELECT row_number() OVER () AS rid, * FROM derived),
+long AS (
+    SELECT n.store_id, n.rid, v.name, v.value
+    FROM numbered n, LATERAL (VALUES {_CORR_VALUES}) AS v(name, value)
+)
+SELECT a.store_id, a.name AS col_a, b.name AS col_b,
+       CASE WHEN count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) < 2 THEN NULL
+            WHEN var_pop(a.value) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) = 0 THEN NULL
+            WHEN var_pop(b.value) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) = 0 THEN NULL
+            ELSE corr(a.value, b.value) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL)
+       END AS corr
+FROM long a JOIN long b ON a.store_id = b.store_id AND a.rid = b.rid
+GROUP BY 1, 2, 3
+"""
