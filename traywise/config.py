@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,30 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a package importable by the Python workers of this application.
+
+    Only jobs that run Python inside tasks (the workbook decoder) need this.
+    The package folder is zipped on the driver and added with ``addPyFile``,
+    which Spark distributes to every executor, once per application.
+    """
+    sc = spark.sparkContext
+    name = module.__name__.split(".")[0]
+    key = (sc.applicationId, name)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__import__(name).__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="traywise-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

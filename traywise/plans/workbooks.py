@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from traywise import BREAD_ITEM
 from traywise.functions import parsing as P
+from traywise.functions import sql_text as S
 from traywise.operators import projection_layout as PL
 from traywise.operators import usage_layout as UL
 from traywise.schemas import METRIC_COLUMNS, PLAN_COLUMNS
@@ -147,3 +148,87 @@ def weekly_usage_merge_candidates(cells: DataFrame, files: DataFrame) -> DataFra
         "store_id", "path", "file", *METRIC_COLUMNS,
         P.report_week("file").alias("week"), P.report_year("file").alias("year"))
     return records.join(files.select("path", "modification_time"), "path", "left")
+
+
+# ---------------------------------------------------------------- SQL statements
+# DuckDB SQL stating what the pipelines above return, over tables registered as
+# views under their names; used to test the Spark plans.
+
+_RECORD_COLUMNS = ", ".join(METRIC_COLUMNS)
+
+EXTRACT_DAILY_SALES_SQL = PL.PROJECTION_LAYOUT_SQL + "SELECT * FROM daily"
+
+EXTRACT_ITEM_USAGE_SQL = UL.usage_layout_sql(("French Bread 32 ct", "Wheat Loaf 16 ct", "Turkey Breast 5 lb")) + f"""
+SELECT store_id, file, {_RECORD_COLUMNS}, {S.report_week()} AS week, {S.report_year()} AS year, item
+FROM records
+"""
+
+EXTRACT_WEEKLY_USAGE_SQL = UL.usage_layout_sql() + f"""
+SELECT store_id, file, {_RECORD_COLUMNS}, {S.report_week()} AS week, {S.report_year()} AS year
+FROM records
+"""
+
+PLAN_VS_POLICY_TRAYS_SQL = PL.PROJECTION_LAYOUT_SQL + """
+, joined AS (
+    SELECT d.store_id, d.date, d.bread_am_projection AS plan_am, d.bread_pm_projection AS plan_pm,
+           CAST(ceil((s.am_projected_sales / 275.0) * 1.0) AS BIGINT) AS policy_am,
+           CAST(ceil((s.pm_projected_sales / 275.0) * 0.5) AS BIGINT) AS policy_pm
+    FROM daily d JOIN shifts s ON s.store_id = d.store_id AND s.date = d.date
+)
+SELECT *, plan_am - policy_am AS am_diff, plan_pm - policy_pm AS pm_diff FROM joined
+"""
+
+DAILY_SALES_UPSERT_SQL = PL.PROJECTION_LAYOUT_SQL + """
+, stamped AS (
+    SELECT c.*, f.modification_time FROM candidates c LEFT JOIN workbook_files f ON f.path = c.path
+)
+SELECT store_id, date, total_sales, sheet, bread_am_projection, bread_in_process_by_11,
+       bread_pm_projection, bread_total_projection, path
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, date
+                                   ORDER BY modification_time DESC NULLS LAST, path DESC) AS rn
+      FROM stamped) WHERE rn = 1
+"""
+
+WEEKLY_USAGE_UPSERT_SQL = UL.usage_layout_sql() + f"""
+, dated AS (
+    SELECT r.*, {S.report_week('r.file')} AS week, {S.report_year('r.file')} AS year, f.modification_time
+    FROM records r LEFT JOIN workbook_files f ON f.path = r.path
+)
+SELECT store_id, year, week, file, {_RECORD_COLUMNS}
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, year, week
+                                   ORDER BY modification_time DESC NULLS LAST, path DESC) AS rn
+      FROM dated WHERE week IS NOT NULL AND year IS NOT NULL) WHERE rn = 1
+"""
+
+REPORT_PERIODS_SQL = f"""
+SELECT path, file, store_id, {S.report_week()} AS week, {S.report_year()} AS year
+FROM workbook_files WHERE folder = 'weekly'
+"""
+
+PARSE_CELL_NUMBERS_SQL = f"""
+SELECT path, sheet_index, row, col, {S.currency()} AS value
+FROM projection_cells WHERE text IS NOT NULL OR num IS NOT NULL
+"""
+
+PARSE_METRIC_NUMBERS_SQL = f"""
+SELECT path, sheet_index, row, col, {S.metric()} AS value
+FROM usage_report_cells WHERE text IS NOT NULL OR num IS NOT NULL
+"""
+
+PARSE_CELL_DATES_SQL = f"""
+SELECT path, sheet_index, row, col, {S.cell_date()} AS date
+FROM projection_cells WHERE ts IS NOT NULL OR text IS NOT NULL
+"""
+
+_WEEKLY_FOUND = UL.usage_layout_sql(prefix="u_").replace("WITH ", "", 1)
+
+WORKBOOK_INGEST_AUDIT_SQL = PL.PROJECTION_LAYOUT_SQL + f"""
+, {_WEEKLY_FOUND},
+readable AS (SELECT path FROM projection_cells UNION SELECT path FROM usage_report_cells),
+found AS (SELECT path FROM rec UNION SELECT path FROM u_layout WHERE chosen)
+SELECT f.path, f.store_id, f.folder,
+       CASE WHEN f.path NOT IN (SELECT path FROM readable) THEN 'unreadable'
+            WHEN f.path IN (SELECT path FROM found) THEN 'extracted'
+            ELSE 'not_found' END AS status
+FROM workbook_files f WHERE regexp_full_match(f.file, '.*\\.xls.*')
+"""
