@@ -44,7 +44,7 @@ def _norm(v):
     return v
 
 
-def _key(row):
+def row_key(row):
     return tuple((0, "") if v is None else (1, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
 
 
@@ -74,10 +74,17 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str, rel: float = 1e-9, abs
     got = spark_df.toPandas()
     want = duck(tables_dir).execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g = sorted(rows_of(got), key=_key)
-    w = sorted(rows_of(want), key=_key)
+    g = sorted(rows_of(got), key=row_key)
+    w = sorted(rows_of(want), key=row_key)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
     for i, (a, b) in enumerate(zip(g, w)):
         for c, x, y in zip(got.columns, a, b):
             assert _close(x, y, rel, abs_), f"row {i} column {c}: spark={x!r} sql={y!r}\n{a}\n{b}"
     return len(g)
+
+
+def close_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_: float = 1e-6) -> None:
+    """Two sorted row lists are equal, doubles within a tolerance (sums may be added in another order)."""
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b)), (a, b)

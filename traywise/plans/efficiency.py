@@ -132,7 +132,8 @@ def correlation_matrix(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS,
             value = F.when(xx > 0, F.lit(1.0))
         else:
             value = F.when((xx > 0) & (yy > 0), F.try_divide(xy, F.sqrt(xx * yy)))
-        value = F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0))
+        # Rounding can push |r| a hair past 1; greatest/least skip nulls, so clamp only values.
+        value = F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.alias("corr")))
         if a != b:
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("corr")))
