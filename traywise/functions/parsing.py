@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space as Python's str.strip() sees it: Unicode white space plus
-# the four ASCII separator controls.
-_OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# White space as Python's str.isspace() sees it (the characters str.strip() removes):
+# tab, line feed, vertical tab, form feed, carriage return, the four separator
+# controls 0x1c-0x1f, space, next line, no-break space, and the Unicode spaces
+# U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal: optional sign, digits with optional point and fraction or
 # point and digits, optional exponent. Excludes nan, inf, 1_000, 1d, (12.5), 5%.
@@ -35,8 +41,8 @@ def col_(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove outer white space, Unicode white space included."""
-    return F.regexp_replace(col_(c), _OUTER_SPACE, "")
+    """Remove outer white space, Unicode white space included (no regular expression)."""
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def _decimal_or_null(s: Column) -> Column:
