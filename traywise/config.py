@@ -99,3 +99,26 @@ def ship_package(spark: SparkSession, module) -> None:
                     zf.write(full, os.path.join(name, os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+_PERSISTED: list = []
+
+
+def persist(df, level=None):
+    """Persist a DataFrame that several branches of one job read, and remember it.
+
+    :func:`release_persisted` drops everything persisted this way; jobs call it
+    when they start, so a long-lived session does not accumulate cached
+    blocks. Releasing never changes results: unpersisted data is recomputed
+    from its lineage when read again.
+    """
+    from pyspark import StorageLevel
+
+    _PERSISTED.append(df)
+    return df.persist(level or StorageLevel.MEMORY_AND_DISK)
+
+
+def release_persisted() -> None:
+    """Unpersist every DataFrame persisted with :func:`persist` so far."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()

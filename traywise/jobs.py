@@ -9,13 +9,14 @@ sub-folder per run.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traywise import BREAD_ITEM
-from traywise.config import work_path
+from traywise.config import persist, release_persisted, work_path
 from traywise.operators import forecast as FC
 from traywise.operators import projection_layout as PL
 from traywise.operators import usage_layout as UL
@@ -38,49 +39,67 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def job(fn):
+    """Mark a job entry point: it first releases what earlier jobs persisted."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        release_persisted()
+        return fn(spark, tables_dir)
+    return run
+
+
 # ---------------------------------------------------------------- plan vs usage
 
+@job
 def projection_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly tray plan against reported bread usage per store (the flagship comparison)."""
     return EF.projection_efficiency(_t(spark, tables_dir, "daily_sales"), _t(spark, tables_dir, "weekly_usage"))
 
 
+@job
 def weekly_plan_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's daily tray plan and sales summed into the 40 analysis weeks."""
     from traywise.operators.inventory import plan_rollup
     return plan_rollup(_t(spark, tables_dir, "daily_sales"))
 
 
+@job
 def store_projection_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, the mean weekly theoretical-usage-per-tray ratio."""
     return EF.store_projection_scale(projection_efficiency(spark, tables_dir))
 
 
+@job
 def store_waste_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, the cost of bread waste over the analysis horizon."""
     return EF.store_waste_cost(projection_efficiency(spark, tables_dir))
 
 
+@job
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store Pearson correlations of eight plan, usage and waste columns."""
     return EF.correlation_matrix(projection_efficiency(spark, tables_dir))
 
 
+@job
 def efficiency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store weeks compared and eight headline means of the efficiency table."""
     return EF.efficiency_summary(projection_efficiency(spark, tables_dir))
 
 
+@job
 def daily_coverage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store row count, first and last date and days with a plan in daily sales."""
     return TR.daily_coverage_profile(_t(spark, tables_dir, "daily_sales"))
 
 
+@job
 def duplicate_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store weeks carried by more than one bread usage record (they make joins fan out)."""
     return TR.duplicate_weekly_reports(_t(spark, tables_dir, "weekly_usage"))
 
 
+@job
 def csv_round_trip_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export weekly usage as a header CSV folder and read it back under the declared schema."""
     path = work_path(spark, "csv_round_trip_weekly_usage")
@@ -90,42 +109,50 @@ def csv_round_trip_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- tray policies
 
+@job
 def daily_tray_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's AM and PM trays under tray values 275 and 300."""
     return SC.daily_tray_sizing(_t(spark, tables_dir, "shift_sales"))
 
 
+@job
 def weekly_scenario_breads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly projected breads per store and tray value, with the change against 275."""
     from traywise.operators.inventory import weekly_scenario_breads as wsb
     return wsb(_t(spark, tables_dir, "shift_sales"))
 
 
+@job
 def compare_tray_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly comparison of the 275 and 300 tray policies against reported usage."""
     return SC.compare_tray_values(_t(spark, tables_dir, "shift_sales"), _t(spark, tables_dir, "weekly_usage"))
 
 
+@job
 def scenario_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store headline figures of the tray policy comparison."""
     return SC.scenario_summary(compare_tray_values(spark, tables_dir))
 
 
+@job
 def scenario_first_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's first ten compared weeks of the tray policy comparison."""
     return SC.scenario_first_periods(compare_tray_values(spark, tables_dir))
 
 
+@job
 def tray_value_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and tray value (200 to 400), mean gap of weekly breads to theoretical usage."""
     return SC.tray_value_sweep(_t(spark, tables_dir, "shift_sales"), _t(spark, tables_dir, "weekly_usage"))
 
 
+@job
 def best_tray_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, the tray value whose weekly breads track theoretical usage best."""
     return SC.best_tray_value(tray_value_sweep(spark, tables_dir))
 
 
+@job
 def plan_vs_policy_trays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tray plan each store wrote against the trays the 275 rule gives for the same day."""
     from traywise.operators.inventory import AM_SHARE, PM_SHARE, trays_needed
@@ -146,6 +173,7 @@ def plan_vs_policy_trays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
+@job
 def extract_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales with tray plan per store and date from every projection workbook.
 
@@ -164,6 +192,7 @@ def extract_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+@job
 def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bread usage record per weekly report file.
 
@@ -185,16 +214,19 @@ def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+@job
 def extract_item_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage records for several inventory items at once, one per report file and item."""
     return WB.extract_item_usage(_t(spark, tables_dir, "usage_report_cells"), ITEM_LIST)
 
 
+@job
 def extract_shift_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AM and PM projected sales per store and day from the projection workbooks."""
     return PL.extract_shift_sales(_t(spark, tables_dir, "projection_cells"))
 
 
+@job
 def workbook_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every workbook in both raw folders as extracted, not found or unreadable.
 
@@ -207,21 +239,25 @@ def workbook_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit
 
 
+@job
 def sales_block_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date header rows of every projection sheet and the total row each one uses."""
     return PL.sales_block_layout(_t(spark, tables_dir, "projection_cells"), sheet=None)
 
 
+@job
 def daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per workbook and date, before any cross-workbook choice."""
     return PL.daily_sales_totals(_t(spark, tables_dir, "projection_cells"))
 
 
+@job
 def daily_tray_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bread tray plan per workbook and date."""
     return PL.daily_tray_plans(_t(spark, tables_dir, "projection_cells")).drop("sheet_index")
 
 
+@job
 def usage_sheet_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the bread item, header and record row are on every usage sheet naming the item."""
     return UL.usage_sheet_layout(_t(spark, tables_dir, "usage_report_cells")).select(
@@ -229,32 +265,38 @@ def usage_sheet_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_row", "chosen")
 
 
+@job
 def usage_record_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bread record row of each usage report, cell by cell, with its column header."""
     return UL.usage_record_cells(_t(spark, tables_dir, "usage_report_cells")).select(
         "store_id", "path", "sheet_index", "col", "label", "text", "num")
 
 
+@job
 def parse_cell_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every projection workbook cell read as money."""
     return WB.parse_cell_numbers(_t(spark, tables_dir, "projection_cells"))
 
 
+@job
 def parse_metric_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usage report cell read as a metric number."""
     return WB.parse_metric_numbers(_t(spark, tables_dir, "usage_report_cells"))
 
 
+@job
 def parse_cell_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every projection workbook date or text cell read as a calendar date."""
     return WB.parse_cell_dates(_t(spark, tables_dir, "projection_cells"))
 
 
+@job
 def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report week and year of every weekly report file in the listing."""
     return WB.report_periods(_t(spark, tables_dir, "workbook_files"))
 
 
+@job
 def daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge daily sales from all workbook revisions; the most recently saved workbook wins."""
     root = work_path(spark, "daily_sales_upsert")
@@ -265,6 +307,7 @@ def daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         "store_id", "date", "total_sales", "sheet", *PLAN_COLUMNS, "path")
 
 
+@job
 def weekly_usage_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge bread usage records by store, year and week; the most recently saved report wins.
 
@@ -288,29 +331,34 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.demand_features(_t(spark, tables_dir, "daily_usage"))
 
 
+@job
 def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily demand features per store: weekday, lag and seven-row rolling means."""
     return _features(spark, tables_dir).select(*FC.FEATURE_TABLE_COLUMNS)
 
 
+@job
 def expanding_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five expanding time folds over the pooled feature dates."""
     return FC.fold_calendar(_features(spark, tables_dir))
 
 
+@job
 def lag_baseline_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold error of the "same as yesterday" forecast, the floor a model must beat."""
     feats = _features(spark, tables_dir)
     return FP.lag_baseline_backtest(feats, FC.fold_calendar(feats))
 
 
+@job
 def predict_demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-time predictions for every held-out row of the five folds."""
-    feats = _features(spark, tables_dir).cache()
+    feats = persist(_features(spark, tables_dir))
     predictions, _ = FP.backtest_predictions(feats, FC.fold_calendar(feats))
     return predictions
 
 
+@job
 def train_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest the pooled demand model per fold, refit on all rows and save it."""
     scores, mean_mae = FP.train_demand_forecast(_features(spark, tables_dir),
@@ -319,16 +367,19 @@ def train_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
+@job
 def fit_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the final demand model on all feature rows, save it and score those rows."""
     return FP.fit_and_score(_features(spark, tables_dir), work_path(spark, "demand_model"))
 
 
+@job
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted demand model, load it back and show both predict alike."""
     return FP.save_and_reload(_features(spark, tables_dir), work_path(spark, "demand_model"))
 
 
+@job
 def forecast_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's bread use forecast for the day after its last recorded day."""
     return FP.forecast_next_day(_t(spark, tables_dir, "daily_usage"))
