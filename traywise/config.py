@@ -78,13 +78,16 @@ _SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, module) -> None:
-    """Make a package importable by the Python workers of this application.
+    """Make a package importable by the Python workers of a local application.
 
     Only jobs that run Python inside tasks (the workbook decoder) need this.
-    The package folder is zipped on the driver and added with ``addPyFile``,
-    which Spark distributes to every executor, once per application.
+    In local mode the package folder is zipped on the driver and added with
+    ``addPyFile`` once per application. On a cluster nothing is done here:
+    install the package on the executors or pass it with ``--py-files``.
     """
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     name = module.__name__.split(".")[0]
     key = (sc.applicationId, name)
     if key in _SHIPPED:

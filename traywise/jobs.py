@@ -328,13 +328,14 @@ def weekly_usage_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forecasting
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.demand_features(_t(spark, tables_dir, "daily_usage"))
+    """Demand features, persisted: fold boundaries and scoring both read them."""
+    return persist(FC.demand_features(_t(spark, tables_dir, "daily_usage")))
 
 
 @job
 def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily demand features per store: weekday, lag and seven-row rolling means."""
-    return _features(spark, tables_dir).select(*FC.FEATURE_TABLE_COLUMNS)
+    return FC.demand_features(_t(spark, tables_dir, "daily_usage")).select(*FC.FEATURE_TABLE_COLUMNS)
 
 
 @job
@@ -353,7 +354,7 @@ def lag_baseline_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def predict_demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-time predictions for every held-out row of the five folds."""
-    feats = persist(_features(spark, tables_dir))
+    feats = _features(spark, tables_dir)
     predictions, _ = FP.backtest_predictions(feats, FC.fold_calendar(feats))
     return predictions
 
