@@ -90,3 +90,16 @@ def test_correlation_pairs_use_own_complete_rows(spark):
     got = {(r.col_a, r.col_b): r.corr for r in EF.correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None
     assert got[("a", "b")] == got[("b", "a")] == pytest.approx(pdf[["a", "b"]].dropna().corr().iloc[0, 1])
+
+
+def test_daily_usage_estimate_spreads_weekly_usage_by_sales(spark):
+    daily = [(1, dt.date(2025, 1, 1), 100.0, "Projection Sheet", None, None, None, None),
+             (1, dt.date(2025, 1, 2), 300.0, "Projection Sheet", None, None, None, None),
+             (1, dt.date(2025, 1, 2), 300.0, "Projection Sheet", None, None, None, None),
+             (1, dt.date(2025, 1, 8), 0.0, "Projection Sheet", None, None, None, None),
+             (1, dt.date(2025, 1, 9), 0.0, "Projection Sheet", None, None, None, None),
+             (1, dt.date(2025, 1, 15), 50.0, "Projection Sheet", None, None, None, None)]
+    weekly = [_w(1, 40.0, 0.0, 0.0, 0.0), _w(2, 10.0, 0.0, 0.0, 0.0), _w(2, 30.0, 0.0, 0.0, 0.0, file="b")]
+    got = {r.date.day: r.bread_used_est for r in EF.estimate_daily_usage(
+        _daily(spark, daily), _weekly(spark, weekly)).collect()}
+    assert got == pytest.approx({1: 10.0, 2: 30.0, 8: 10.0, 9: 10.0})

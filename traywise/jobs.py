@@ -56,6 +56,12 @@ def projection_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EF.projection_efficiency(_t(spark, tables_dir, "daily_sales"), _t(spark, tables_dir, "weekly_usage"))
 
 
+@job
+def estimate_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bread use estimated by spreading weekly reported usage over days by sales."""
+    return EF.estimate_daily_usage(_t(spark, tables_dir, "daily_sales"), _t(spark, tables_dir, "weekly_usage"))
+
+
 @job
 def weekly_plan_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's daily tray plan and sales summed into the 40 analysis weeks."""

@@ -19,6 +19,7 @@ from traywise.streaming import tables as ST
 
 ORACLE_SQL: dict[str, str] = {
     "projection_efficiency": EF.PROJECTION_EFFICIENCY_SQL,
+    "estimate_daily_usage": EF.ESTIMATE_DAILY_USAGE_SQL,
     "store_projection_scale": EF.STORE_PROJECTION_SCALE_SQL,
     "store_waste_cost": EF.STORE_WASTE_COST_SQL,
     "correlation_matrix": EF.CORRELATION_MATRIX_SQL,

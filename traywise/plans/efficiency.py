@@ -224,3 +224,48 @@ SELECT a.store_id, a.name AS col_a, b.name AS col_b,
 FROM long a JOIN long b ON a.store_id = b.store_id AND a.rid = b.rid
 GROUP BY 1, 2, 3
 """
+
+
+def estimate_daily_usage(daily_sales: DataFrame, weekly_usage: DataFrame, anchor: str = ANCHOR,
+                         weeks: int = WEEKS, item: str | None = BREAD_ITEM,
+                         year: int | None = None) -> DataFrame:
+    """Daily bread use estimated from weekly reports, as training input for the demand model.
+
+    Exact repeated daily rows are dropped. Each store-week's reported actual
+    usage (the mean over its usage records, when a week was reported twice) is
+    spread over the week's daily rows in proportion to their sales; a week
+    without sales is spread evenly. Weeks without a usage record give no rows.
+    The label is a function of sales, so errors measured on it flatter a model.
+
+    Two aggregates (week sales per store, usage per store-week) are joined
+    back to the daily rows on store and week.
+
+    Returns ``store_id, date, total_sales, bread_used_est``.
+    """
+    daily = inv.bucket_weeks(daily_sales.select("store_id", "date", "total_sales").distinct(), anchor, weeks)
+    usage = inv.bread_usage(weekly_usage, item, year).groupBy("store_id", "week").agg(
+        F.avg("actual_usage").alias("week_usage"))
+    totals = daily.groupBy("store_id", "week").agg(
+        F.sum("total_sales").alias("week_sales"), F.count(F.lit(1)).alias("days"))
+    joined = daily.join(totals, ["store_id", "week"]).join(usage, ["store_id", "week"])
+    share = F.coalesce(F.try_divide(F.col("total_sales"), F.col("week_sales")), F.lit(1.0) / F.col("days"))
+    return joined.select("store_id", "date", "total_sales",
+                         (F.col("week_usage") * share).alias("bread_used_est"))
+
+
+ESTIMATE_DAILY_USAGE_SQL = f"""
+WITH daily AS (
+    SELECT DISTINCT store_id, date, total_sales FROM daily_sales WHERE {S.in_horizon()}
+), weekly AS (
+    SELECT store_id, {S.week_index()} AS week, date, total_sales FROM daily
+), totals AS (
+    SELECT store_id, week, sum(total_sales) AS week_sales, count(*) AS days FROM weekly GROUP BY 1, 2
+), usage AS (
+    SELECT store_id, week, avg(actual_usage) AS week_usage FROM weekly_usage
+    WHERE item = 'French Bread 32 ct' GROUP BY 1, 2
+)
+SELECT d.store_id, d.date, d.total_sales,
+       u.week_usage * coalesce(d.total_sales / nullif(t.week_sales, 0), 1.0 / t.days) AS bread_used_est
+FROM weekly d JOIN totals t ON t.store_id = d.store_id AND t.week = d.week
+JOIN usage u ON u.store_id = d.store_id AND u.week = d.week
+"""
