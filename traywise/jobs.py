@@ -213,8 +213,7 @@ def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = table.count()
     if n == 0:
         raise RuntimeError("no weekly usage record extracted: check the report layout and item name")
-    files = _t(spark, tables_dir, "workbook_files").filter(F.col("folder") == "weekly")
-    audit = WB.workbook_ingest_audit(files, cells.limit(0), cells)
+    audit = WB.weekly_file_status(_t(spark, tables_dir, "workbook_files"), cells)
     for row in audit.groupBy("status").count().collect():
         log.info("weekly reports %s: %s", row["status"], row["count"])
     return table

@@ -104,6 +104,20 @@ def workbook_ingest_audit(files: DataFrame, projection_cells: DataFrame,
     return flagged.select("path", "store_id", "folder", status.alias("status"))
 
 
+def weekly_file_status(files: DataFrame, usage_cells: DataFrame, glob_regex: str = WORKBOOK_GLOB) -> DataFrame:
+    """Each weekly report workbook as ``extracted``, ``not_found`` or ``unreadable``."""
+    reports = files.filter((F.col("folder") == "weekly") & F.col("file").rlike(glob_regex)).select(
+        "path", "store_id", "folder")
+    readable = usage_cells.select("path").distinct().withColumn("_readable", F.lit(True))
+    found = UL.usage_sheet_layout(usage_cells).filter(F.col("chosen")).select("path").distinct() \
+        .withColumn("_found", F.lit(True))
+    status = (F.when(F.col("_readable").isNull(), F.lit("unreadable"))
+              .when(F.col("_found").isNotNull(), F.lit("extracted"))
+              .otherwise(F.lit("not_found")))
+    return reports.join(readable, "path", "left").join(found, "path", "left").select(
+        "path", "store_id", "folder", status.alias("status"))
+
+
 def check_audit(audit: DataFrame, folders=("daily", "weekly")) -> None:
     """Fail when a folder holds no workbook, or none of its workbooks yields a record.
 
