@@ -67,3 +67,12 @@ def test_every_training_date_precedes_every_test_date(spark):
         assert r.last_train < r.first_test
     for a, b in zip(bounds, bounds[1:]):
         assert a.last_test < b.first_test
+
+
+def test_flagship_filters_reach_the_parquet_scan(spark, capsys):
+    jobs.projection_efficiency(spark, data_dir("sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(date,2025-01-01)" in plan and "LessThan(date,2025-10-08)" in plan
+    assert "EqualTo(item,French Bread 32 ct)" in plan
+    daily_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "date:date" in line]
+    assert daily_schema and all("sheet" not in line for line in daily_schema)
