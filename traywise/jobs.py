@@ -15,7 +15,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise import BREAD_ITEM
 from traywise.config import persist, release_persisted, work_path
 from traywise.operators import forecast as FC
 from traywise.operators import projection_layout as PL
