@@ -5,12 +5,12 @@ filled bin in a random order of its own (optimal densification). Bands of bins f
 buckets, and each bucket links its members to one centre instead of to each other.
 The centre is the member that shares most buckets with others, usually the text
 that the others were copied from. Candidates are confirmed on full shingle sets.
-Members that a bucket's star leaves outside the centre's component are then
-compared with the bucket's other members, so no link between candidates is lost.
+Members that the stars leave outside their centre's component are then compared
+with the centre's other members in blocks, so no link between candidates is lost.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from traywise.llm.tables import saved
 BANDS, BAND_BINS = 40, 6
 """At a similarity of 0.8, two documents share no bucket with a chance of about 5 in a million."""
 BINS = BANDS * BAND_BINS
+BLOCK_DOCS = 256
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 
@@ -136,6 +137,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b"))
 
 
+def _link_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Task function: the links between two blocks of documents that are not in one component yet."""
+    def link(outsiders: pa.Table, members: pa.Table) -> pa.Table:
+        ids, component = members["node"].to_numpy(), members["component"].to_numpy()
+        shingles = members["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy()
+        order = np.argsort(values := shingles.flatten().to_numpy(), kind="stable")
+        values, owner = values[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        a, b = [], []
+        for node, own, wanted in zip(outsiders["node"].to_pylist(), outsiders["component"].to_pylist(), outsiders["shingles"], strict=True):
+            wanted = wanted.values.to_numpy()
+            first, last = np.searchsorted(values, wanted, "left"), np.searchsorted(values, wanted, "right")
+            count = last - first
+            hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            shared = np.bincount(owner[hits], minlength=len(ids))
+            linked = ids[(100 * shared >= percent * (len(wanted) + sizes - shared)) & (component != own)]
+            a += [node] * len(linked)
+            b += linked.tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return link
+
+
+def _links_outside_stars(families: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of members that are not in the component of their family's centre, to any member of the family.
+
+    Documents that share a bucket share its centre, so this covers every pair of candidates that the stars
+    have not joined. Families are compared in blocks of at most about ``BLOCK_DOCS`` documents, whatever their size.
+    """
+    node = found.select("node", "component")
+    centre = found.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    tagged = saved(families.join(node, "node", "left").join(centre, "centre", "left")
+                   .select("centre", "node", F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main"))
+                   .withColumn("outside", F.col("component") != F.col("main")).drop("main"))
+    blocks = saved(tagged.groupBy("centre").agg(F.count("*").alias("members"), F.count_if("outside").alias("outsiders")).filter("outsiders > 0")
+                   .select("centre", *(F.ceil(F.col(c) / BLOCK_DOCS).cast("int").alias(c) for c in ("members", "outsiders"))))
+    rows = saved(tagged.join(blocks, "centre")).join(sets, F.col("node") == F.col("doc_id")).drop("doc_id")
+    place = F.xxhash64("node")
+    outsiders = saved(rows.filter("outside").select(
+        "centre", F.pmod(place, "outsiders").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("members") - F.lit(1).cast("long"))).alias("other"),
+        "node", "component", "shingles"))
+    members = rows.select(
+        "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("outsiders") - F.lit(1).cast("long"))).alias("block"), F.pmod(place, "members").alias("other"),
+        "node", "component", "shingles")
+    pair = ["centre", "block", "other"]
+    return outsiders.groupBy(*pair).cogroup(members.groupBy(*pair)).applyInArrow(_link_blocks(percent), "a long, b long")
+
+
 def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                      percent: int = 80) -> DataFrame:
     """Group documents that are linked by shingle sets with a Jaccard similarity of ``percent`` or more.
@@ -153,28 +202,17 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     crowded = saved(entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
     members = saved(entries.join(crowded, "bucket"))
     common = members.groupBy("node").agg(F.sum("members").alias("company"))
-    centres = saved(members.join(common, "node").groupBy("bucket")
-                    .agg(F.min(F.struct(-F.col("company"), "node", "n_shingles")).alias("first"))
-                    .select("bucket", F.col("first.node").alias("centre"), F.col("first.n_shingles").alias("n_centre")))
+    centres = (members.join(common, "node").groupBy("bucket")
+               .agg(F.min(F.struct(-F.col("company"), "node", "n_shingles")).alias("first")))
+    families = saved(members.join(centres, "bucket").select(
+        F.col("first.node").alias("centre"), F.col("first.n_shingles").alias("n_centre"), "node", "n_shingles").distinct())
     sets = saved(_shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words)
                  .dropDuplicates(["doc_id"]))
 
-    def near(n: str, other: str):
-        return F.least(n, other) * 100 >= F.greatest(n, other) * percent
-
-    stars = saved(members.join(centres, "bucket").filter((F.col("node") != F.col("centre")) & near("n_shingles", "n_centre"))
-                  .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
+    alike = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent
+    stars = saved(families.filter((F.col("node") != F.col("centre")) & alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
     found = components(saved(_confirmed(stars, sets, percent)))
-
-    grouped = saved(members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("members"))
-    of_centre = centres.join(found, centres["centre"] == found["node"], "left").select(
-        "bucket", F.coalesce("component", "centre").alias("main"))
-    outside = saved(grouped.join(of_centre, "bucket").filter("component != main").drop("main"))
-    others = grouped.select("bucket", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-    rest = saved(outside.join(others, "bucket").filter((F.col("component") != F.col("component_b")) & near("n_shingles", "n_b"))
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-                 .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    late = _confirmed(rest, sets, percent)
+    late = _links_outside_stars(families, found, sets, percent)
     stars_of_components = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
     merged = components(saved(late.unionByName(stars_of_components)))
 
