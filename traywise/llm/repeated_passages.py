@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from traywise.llm.tables import saved
 
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 17
+CROWD = 10_000
+"""Anchors with more kinds of stretches than this have their windows compared as rows of a table."""
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 POSITION_BITS = np.uint64(24)
 
@@ -32,25 +34,33 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+POWERS: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _powers(factor: int, size: int) -> np.ndarray:
+    if (factor, size) not in POWERS:
+        power = np.full(size, factor, np.uint64)
+        power[0] = 1
+        POWERS[factor, size] = np.cumprod(power)
+    return POWERS[factor, size]
+
+
 class RunHashes:
     """64-bit hashes of any runs of bytes in ``data``, from running sums."""
 
     def __init__(self, data: np.ndarray, base: int = BASES[0]):
-        powers = []
-        for factor in (base, pow(base, -1, 2**64)):
-            power = np.full(len(data) + 1, factor, np.uint64)
-            power[0] = 1
-            powers.append(np.cumprod(power))
+        size = 1 << (len(data) + 1).bit_length()
+        self.back = _powers(pow(base, -1, 2**64), size)
         letters = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(base))
-        self.back = powers[1]
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(letters[data] * powers[0][:-1])])
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(letters[data] * _powers(base, size)[:len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return _mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
 def parts(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Lay texts end to end in parts of about 1 MB.
+    """Lay texts end to end in parts of about 128 kB, which fit a processor's cache.
 
     Yields the bytes, each piece's text number, its offset in the text and its start in the part. Long texts
     are cut into pieces that overlap by one byte less than ``length``, so each window is whole in one piece.
@@ -117,17 +127,66 @@ def _anchors(length: int, whole: bool) -> Callable:
     return find
 
 
-def _window_hashes(length: int) -> Callable:
-    """Task function: two hashes of every window in the listed stretches of a text."""
+def _listed_bytes(length: int) -> Callable:
+    """Task function: the bytes under each listed stretch of windows of a text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            rows = []
             for doc_id, text, listed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                start = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in listed])
-                found.append((np.full(len(start), doc_id), start, *(RunHashes(data, base)(start, start + length).view(np.int64) for base in BASES)))
-            if found:
-                yield pa.record_batch(dict(zip(("doc_id", "start", "first_hash", "second_hash"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                data = text.encode("utf-8", "surrogatepass")
+                rows += [(s["anchor"], s["kinds"], doc_id, s["start"], data[s["start"]:s["start"] + s["windows"] + length - 1]) for s in listed]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "kinds", "doc_id", "start", "bytes"])
+    return find
+
+
+def _windows(batch: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every window in a batch of stretches: the stretch's row, the window's place in it and two hashes."""
+    pieces = batch["bytes"].to_pylist()
+    starts = np.cumsum([0, *map(len, pieces)])
+    counts = np.diff(starts) - length + 1
+    row = np.repeat(np.arange(len(pieces)), counts)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    data, at = np.frombuffer(b"".join(pieces), np.uint8), starts[row] + place
+    return row, place, [RunHashes(data, base)(at, at + length) for base in BASES]
+
+
+def _window_rows(length: int) -> Callable:
+    """Task function: a row for every window of every stretch."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                row, place, (first, second) = _windows(batch, length)
+                yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy()[row], "start": batch["start"].to_numpy()[row] + place,
+                                       "first_hash": first.view(np.int64), "second_hash": second.view(np.int64)})
+    return find
+
+
+def _repeated_windows(length: int) -> Callable:
+    """Task function over stretches sorted by anchor, document and start: runs of windows that came before."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        row, place, (first, second) = _windows(rows, length)
+        anchor = rows["anchor"].to_numpy().view(np.uint64)[row]
+        _, new = np.unique(_mix(first * np.uint64(BASES[1]) + second) ^ anchor, return_index=True)
+        again = np.ones(len(row), bool)
+        again[new] = False
+        at = np.flatnonzero(again)
+        begin = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row[at]) != 0)])) if len(at) else at
+        return pa.record_batch({"doc_id": rows["doc_id"].to_numpy()[row[at[begin]]], "start": rows["start"].to_numpy()[row[at[begin]]] + place[at[begin]],
+                                "windows": np.diff(np.append(begin, len(at)))})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            anchors = held["anchor"].to_numpy()
+            whole = int(np.argmax(anchors == anchors[-1])) if len(anchors) else 0
+            # The last anchor's stretches may go on in the next batch.
+            if whole:
+                yield compare(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield compare(held)
     return find
 
 
@@ -180,15 +239,20 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     found = saved(suspects.mapInArrow(_anchors(length, True), "doc_id long, anchor long, around long, start long, windows long")
                   .join(repeated, "anchor", "left_semi"))
     firsts, copies = _later(found, ["anchor", "around", "windows"])
-    mixed = saved(firsts.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    ends = (firsts.join(mixed, "anchor", "left_semi").select("first.doc_id", F.struct("first.start", "windows").alias("stretch"))
+    mixed = saved(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"))
+    ends = (firsts.join(mixed, "anchor").select("first.doc_id", F.struct("anchor", "kinds", "first.start", "windows").alias("stretch"))
             .groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")))
-    windows = saved(suspects.join(ends, "doc_id").mapInArrow(
-        _window_hashes(length), "doc_id long, start long, first_hash long, second_hash long"))
-    _, single = _later(windows, ["first_hash", "second_hash"])
-
-    removed = (copies.select("doc_id", "start", "windows").unionByName(single.select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
+    differing = saved(suspects.join(ends, "doc_id").mapInArrow(
+        _listed_bytes(length), "anchor long, kinds long, doc_id long, start long, bytes binary"))
+    few = (differing.filter(F.col("kinds") <= CROWD).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+           .mapInArrow(_repeated_windows(length), "doc_id long, start long, windows long"))
+    _, crowded = _later(saved(differing.filter(F.col("kinds") > CROWD).mapInArrow(
+        _window_rows(length), "doc_id long, start long, first_hash long, second_hash long")), ["first_hash", "second_hash"])
+
+    removed = (copies.select("doc_id", "start", "windows").unionByName(few)
+               .unionByName(crowded.select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("stretches")))
+    removed = saved(removed)
     cut = suspects.join(removed, "doc_id").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     whole = texts.join(removed, "doc_id", "left_anti")
