@@ -1,10 +1,10 @@
 """Removal of passages that repeat anywhere in a corpus, exact to the byte.
 
 A string of a given length (100 bytes) is removed wherever it also starts earlier.
-Comparing every start is too much, so each such window names an anchor: the run of 20
+Comparing every start is too much, so each such window names an anchor: the run of 50
 bytes in it with the smallest hash, the leftmost of equals. Equal windows have equal
 anchors at equal places, and neighbouring windows mostly share one, so only about one
-anchor in 40 bytes is compared:
+anchor in 25 bytes is compared:
 
 1. Anchors that occur once are dropped, and with them all documents that have no other.
 2. Windows around an anchor are equal as a whole where the bytes around it are. All
@@ -88,7 +88,7 @@ def parts(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The anchors of a part's windows: anchor hash, and piece number, first window and number of windows of each."""
-    run = length // 5
+    run = length // 2
     hashes = RunHashes(data)
     values = hashes(slice(0, len(data) - run + 1), slice(run, len(data) + 1))
     # The position in the low bits makes the leftmost of equal hashes the smallest.
@@ -206,7 +206,8 @@ def _cut(length: int) -> Callable:
             rows = []
             for doc_id, text, listed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode("utf-8", "surrogatepass")
-                kept, runs = remove_windows(data, np.array([s["start"] for s in listed]), np.array([s["windows"] for s in listed]), length)
+                kept, runs = (data, 0) if listed is None else remove_windows(
+                    data, np.array([s["start"] for s in listed]), np.array([s["windows"] for s in listed]), length)
                 rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": runs, "kept": kept})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                                               ("n_spans", pa.int64()), ("kept", pa.binary())]))
@@ -252,10 +253,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     removed = (copies.select("doc_id", "start", "windows").unionByName(few)
                .unionByName(crowded.select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("stretches")))
-    removed = saved(removed)
-    cut = suspects.join(removed, "doc_id").mapInArrow(
+    cut = suspects.join(removed, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    whole = texts.join(removed, "doc_id", "left_anti")
     none = F.lit(0).cast("long")
-    return cut.unionByName(whole.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"),
-                                        none.alias("n_spans"), F.encode("text", "UTF-8").alias("kept")))
+    return cut.unionByName(texts.filter("sharing is null").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+        F.encode("text", "UTF-8").alias("kept")))
