@@ -103,3 +103,10 @@ def test_daily_usage_estimate_spreads_weekly_usage_by_sales(spark):
     got = {r.date.day: r.bread_used_est for r in EF.estimate_daily_usage(
         _daily(spark, daily), _weekly(spark, weekly)).collect()}
     assert got == pytest.approx({1: 10.0, 2: 30.0, 8: 10.0, 9: 10.0})
+
+
+def test_daily_usage_estimate_leaves_out_other_years(spark):
+    daily = [(1, dt.date(2025, 1, 1), 100.0, "Projection Sheet", None, None, None, None)]
+    weekly = [_w(1, 40.0, 0.0, 0.0, 0.0), _w(1, 90.0, 0.0, 0.0, 0.0, year=2024), _w(1, 90.0, 0.0, 0.0, 0.0, year=2026)]
+    rows = EF.estimate_daily_usage(_daily(spark, daily), _weekly(spark, weekly)).collect()
+    assert [r.bread_used_est for r in rows] == [40.0]

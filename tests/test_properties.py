@@ -76,14 +76,3 @@ def test_flagship_filters_reach_the_parquet_scan(spark, capsys):
     assert "EqualTo(item,French Bread 32 ct)" in plan
     daily_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "date:date" in line]
     assert daily_schema and all("sheet" not in line for line in daily_schema)
-
-
-def test_persisted_cell_reading_gives_the_same_tables(spark, monkeypatch):
-    from traywise import config
-    tables = data_dir("odd")
-    cells = read_table(spark, tables, "projection_cells")
-    usage = read_table(spark, tables, "usage_report_cells")
-    re_read = _sorted(WB.extract_daily_sales(cells)), _sorted(WB.extract_weekly_usage(usage))
-    monkeypatch.setattr(config, "PERSIST_ABOVE_ROWS", 0)
-    persisted = _sorted(WB.extract_daily_sales(cells)), _sorted(WB.extract_weekly_usage(usage))
-    assert re_read == persisted

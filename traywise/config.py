@@ -123,23 +123,6 @@ def persist(df, level=None):
     return df.persist(level or StorageLevel.MEMORY_AND_DISK)
 
 
-PERSIST_ABOVE_ROWS = 10_000_000
-"""Inputs with more rows than this are read once and persisted; smaller ones are re-read."""
-
-
-def persist_if_large(df, source, threshold: int | None = None):
-    """Persist ``df`` when its ``source`` table has more than ``threshold`` rows.
-
-    For a large input, one scan plus a persisted compact result beats scanning
-    the wide input once per branch; for a small one the scans are cheaper than
-    building the cache. The row count of a Parquet source comes from file
-    footers, so the check itself is cheap. ``threshold`` defaults to
-    :data:`PERSIST_ABOVE_ROWS`.
-    """
-    limit = PERSIST_ABOVE_ROWS if threshold is None else threshold
-    return persist(df) if source.count() > limit else df
-
-
 def release_persisted() -> None:
     """Unpersist every DataFrame persisted with :func:`persist` so far."""
     while _PERSISTED:

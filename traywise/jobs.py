@@ -201,8 +201,8 @@ def extract_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bread usage record per weekly report file.
 
-    Writes the table by year then week (nulls last), reports each workbook as
-    extracted or not, and fails when no file yields a record.
+    Writes the table by year then week (nulls last) and, beside it, a table that
+    names each workbook with its status, extracted or not, and fails when no file yields a record.
     """
     out = work_path(spark, "weekly_usage")
     cells = _t(spark, tables_dir, "usage_report_cells")
@@ -212,7 +212,10 @@ def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = table.count()
     if n == 0:
         raise RuntimeError("no weekly usage record extracted: check the report layout and item name")
-    audit = WB.weekly_file_status(_t(spark, tables_dir, "workbook_files"), cells)
+    status = work_path(spark, "weekly_usage_files")
+    WB.weekly_file_status(_t(spark, tables_dir, "workbook_files"), cells).write.mode("overwrite").parquet(status)
+    log.info("weekly usage is in %s, the status of each report file in %s", out, status)
+    audit = spark.read.parquet(status)
     for row in audit.groupBy("status").count().collect():
         log.info("weekly reports %s: %s", row["status"], row["count"])
     return table

@@ -234,7 +234,8 @@ def estimate_daily_usage(daily_sales: DataFrame, weekly_usage: DataFrame, anchor
     Exact repeated daily rows are dropped. Each store-week's reported actual
     usage (the mean over its usage records, when a week was reported twice) is
     spread over the week's daily rows in proportion to their sales; a week
-    without sales is spread evenly. Weeks without a usage record give no rows.
+    without sales is spread evenly. Reports of other years than the anchor's (or
+    ``year``) do not count. Weeks without a usage record give no rows.
     The label is a function of sales, so errors measured on it flatter a model.
 
     Two aggregates (week sales per store, usage per store-week) are joined
@@ -243,7 +244,7 @@ def estimate_daily_usage(daily_sales: DataFrame, weekly_usage: DataFrame, anchor
     Returns ``store_id, date, total_sales, bread_used_est``.
     """
     daily = inv.bucket_weeks(daily_sales.select("store_id", "date", "total_sales").distinct(), anchor, weeks)
-    usage = inv.bread_usage(weekly_usage, item, year).groupBy("store_id", "week").agg(
+    usage = inv.bread_usage(weekly_usage, item, year or int(anchor[:4])).groupBy("store_id", "week").agg(
         F.avg("actual_usage").alias("week_usage"))
     totals = daily.groupBy("store_id", "week").agg(
         F.sum("total_sales").alias("week_sales"), F.count(F.lit(1)).alias("days"))
@@ -262,7 +263,7 @@ WITH daily AS (
     SELECT store_id, week, sum(total_sales) AS week_sales, count(*) AS days FROM weekly GROUP BY 1, 2
 ), usage AS (
     SELECT store_id, week, avg(actual_usage) AS week_usage FROM weekly_usage
-    WHERE item = 'French Bread 32 ct' GROUP BY 1, 2
+    WHERE item = 'French Bread 32 ct' AND year = 2025 GROUP BY 1, 2
 )
 SELECT d.store_id, d.date, d.total_sales,
        u.week_usage * coalesce(d.total_sales / nullif(t.week_sales, 0), 1.0 / t.days) AS bread_used_est

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,14 +23,19 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     the schema is never inferred. Text keeps its spaces. Pass ``multi_line``
     when text fields may hold line breaks (the files are then not split).
     """
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    as_read = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, whole) else f.dataType)
+                            for f in schema.fields])
     return (
-        spark.read.schema(schema)
+        spark.read.schema(as_read)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .option("multiLine", multi_line)
         .csv(path)
+        .select(*[F.trim(f.name).cast(f.dataType).alias(f.name) if isinstance(f.dataType, whole) else F.col(f"`{f.name}`")
+                  for f in schema.fields])
     )
 
 
