@@ -36,9 +36,12 @@ def fingerprint(text: Column | str) -> Column:
             lambda i: F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, h: (
                 total + F.call_function("shiftright", h, i).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(SUMS))))
 
+    def hashes_of(parts: Column, seed: int) -> Column:
+        return F.transform(parts, lambda paragraph: F.xxhash64(F.lit(seed), paragraph))
+
     # Binding an array to a lambda's argument keeps it from being computed anew for every sum.
     def all_sums(parts: Column) -> Column:
-        hashed = [F.transform(parts, lambda p, seed=seed: F.xxhash64(F.lit(seed), p)) for seed in SEEDS]
+        hashed = [hashes_of(parts, seed) for seed in SEEDS]
         vectors = F.transform(F.array(*hashed), sums)
         return F.concat(F.array(F.size(parts).cast("bigint")), F.flatten(vectors))
 
