@@ -233,12 +233,11 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     anchors = docs.mapInArrow(_anchors(length, False), "doc_id long, anchor long")
     repeated = saved(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    sharing = saved(anchors.join(repeated, "anchor", "left_semi").select("doc_id").distinct().withColumn("sharing", F.lit(True)))
+    found = saved(docs.mapInArrow(_anchors(length, True), "doc_id long, anchor long, around long, start long, windows long")
+                  .join(repeated, "anchor", "left_semi"))
+    sharing = saved(found.select("doc_id").distinct().withColumn("sharing", F.lit(True)))
     texts = saved(docs.join(sharing, "doc_id", "left"))
     suspects = texts.filter("sharing").select("doc_id", "text")
-
-    found = saved(suspects.mapInArrow(_anchors(length, True), "doc_id long, anchor long, around long, start long, windows long")
-                  .join(repeated, "anchor", "left_semi"))
     firsts, copies = _later(found, ["anchor", "around", "windows"])
     mixed = saved(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"))
     ends = (firsts.join(mixed, "anchor").select("first.doc_id", F.struct("anchor", "kinds", "first.start", "windows").alias("stretch"))
