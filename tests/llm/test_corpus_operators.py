@@ -214,7 +214,11 @@ def test_empty_tables(empty):
                    mixing.mix_sources(empty), sharding.assign_shards(empty, "doc_id", [1, 1]),
                    empty.select(token_counts.count_tokens("text", model))):
         assert result.count() == 0
-    with pytest.raises(ValueError, match="no labelled text"):
-        language_id.train(empty, "doc_id", "text", "lang")
-    with pytest.raises(ValueError, match="no labelled document"):
-        line_quality.train(empty, "doc_id", "text", "n_chars")
+
+
+def test_models_without_labelled_rows(spark, empty):
+    texts = spark.createDataFrame([("some text",), (None,)], "text string")
+    languages = language_id.train(empty, "doc_id", "text", "lang")
+    assert [tuple(r.p) for r in texts.select(language_id.predict("text", languages).alias("p")).collect()] == [("und", 0.0)] * 2
+    lines = line_quality.train(empty, "doc_id", "text", "n_chars")
+    assert [r.p for r in texts.select(line_quality.quality("text", lines).alias("p")).collect()] == [0.5] * 2

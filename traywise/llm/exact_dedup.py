@@ -105,6 +105,15 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay when only one of each group of equal texts is kept, with all their columns."""
-    dropped = find_copies(docs, doc_id, text).filter(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    """The documents that stay when only one of each group of equal texts is kept, with all their columns.
+
+    Of repeated rows one stays. An id that stands for several texts keeps those that are no copies, and a
+    null id is an id like any other.
+    """
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    found = find_copies(docs.select(key.alias("key"), F.col(text).alias("text")), "key")
+    listed = saved(found.groupBy(F.col("doc_id").alias("key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+                   .filter("not kept or rows > 1"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    repeated = rows.join(listed.filter("kept"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(listed, "key", "left_anti").unionByName(repeated).select("row.*")

@@ -34,7 +34,7 @@ class LanguageModel:
 
 def letters_only() -> np.ndarray:
     """For each code point, itself if it is a letter, else a space; the last entry stands for all beyond."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(1 << 17)] + [32], np.uint32)
+    return np.array([c if chr(c).isalpha() else 32 for c in range(1 << 18)] + [32], np.uint32)
 
 
 def count_ngrams(text: str, letters: np.ndarray) -> np.ndarray | None:
@@ -102,7 +102,8 @@ def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageMo
     """Learn from the rows of ``labelled`` that have a language and a text with letters.
 
     Document frequencies come from all rows. At most about ``TRAIN_ROWS`` vectors, picked by a hash of
-    ``key``, are fitted, a tenth of them only to set the temperature. Raises ValueError when there are none.
+    ``key``, are fitted, a tenth of them only to set the temperature. Without any such row the model knows no
+    language and answers ``und``.
     """
     rows = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
 
@@ -118,7 +119,7 @@ def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageMo
     frequency = (rows.select(text).mapInArrow(document_frequencies, "feature long, texts long")
                  .groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas().sort_values("feature")["texts"].to_numpy())
     if not len(frequency) or not frequency[0]:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
     idf = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 1
     share = min(1.0, TRAIN_ROWS / frequency[0])
 
@@ -147,7 +148,7 @@ def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageMo
 def predict(text: Column | str, model: LanguageModel) -> Column:
     """The language of a whole text and its probability: a struct of ``language`` and ``score``.
 
-    Texts that are null or have no letter are ``und`` with score 0.
+    Texts that are null or have no letter are ``und`` with score 0, and so are all if the model knows no language.
     """
     @F.arrow_udf("language string, score double")
     def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,7 +156,7 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
         for batch in batches:
             names, scores = [], []
             for text_ in batch:
-                counts = count_ngrams(text_.as_py(), letters) if text_.is_valid else None
+                counts = count_ngrams(text_.as_py(), letters) if text_.is_valid and model.languages else None
                 if counts is None:
                     names.append("und")
                     scores.append(0.0)

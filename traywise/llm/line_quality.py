@@ -142,7 +142,7 @@ def train(labelled: DataFrame, key: str, text: str, label: str) -> LineModel:
 
     At most about ``TRAIN_ROWS`` documents, picked by a hash of ``key``, are fitted.
     Both labels weigh the same in the field; the document score is then fitted to the
-    labels as they are. Raises ValueError when no labelled document is found.
+    labels as they are. Without any labelled document, every text scores 0.5.
     """
     rows = labelled.filter(F.col(label).isNotNull())
     total = rows.count()
@@ -164,7 +164,8 @@ def train(labelled: DataFrame, key: str, text: str, label: str) -> LineModel:
               .mapInArrow(features, "pick long, label int, lines long, weight array<double>, features array<double>")
               .toPandas().sort_values(["pick", "label"]).reset_index(drop=True))
     if sample.empty:
-        raise ValueError("no labelled document to learn from")
+        size = 3 * OWN
+        return LineModel(np.zeros(size), np.ones(size), np.zeros((size + 1, 2)), np.zeros((2, 2)), 0.0, 0.0)
     counts, y = sample["lines"].to_numpy(), sample["label"].to_numpy()
     x, weight = np.concatenate(list(sample["features"])).reshape(counts.sum(), -1), np.concatenate(list(sample["weight"]))
     return fit_field(x, weight, counts, y)

@@ -148,9 +148,12 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id") ->
 
     A fraction is rounded up for a share of documents of that size, chosen by a hash of the id, so
     that sources keep their sizes. Documents without words stay once. All columns of ``docs`` are kept.
+    Rows that share an id, null included, are repeated equally often.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(10**6)) / 1e6
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(1)
-    repeats = mix.select(F.col("doc_id").alias("_id"), times.cast("int").alias("_times")).filter("_times > 0")
-    return (docs.join(repeats, docs[doc_id] == repeats["_id"])
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).drop("_id", "_times", "_time"))
+    repeats = (mix.groupBy("doc_id").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+               .select("doc_id", times.cast("int").alias("times")).filter("times > 0"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
+    return (rows.join(repeats, F.col("id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))

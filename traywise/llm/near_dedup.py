@@ -191,7 +191,8 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that can be
     reached over links, its own included) and ``kept``. Texts without words, null included, have no shingles
-    and no links. Ids are whole numbers; repeated rows get equal results. Other columns are not read.
+    and no links. Ids are whole numbers; repeated rows get equal results. A row with a null id gets null for ``kept``,
+    and for ``component_id`` unless another row has the same shingles. Other columns are not read.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = saved(_signatures(docs, shingle_words))
