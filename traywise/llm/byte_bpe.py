@@ -135,8 +135,9 @@ def decode(ids: Column | str, ranks_file: str) -> Column:
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if row is None else b"".join([table[i] for i in row]).decode(errors="replace")
-                            for row in batch.to_pylist()], pa.string())
+            # One row's ids at a time: as Python numbers, those of a whole batch take hundreds of megabytes.
+            yield pa.array([b"".join(map(table.__getitem__, row.values.to_numpy().tolist())).decode(errors="replace")
+                            if row.is_valid else None for row in batch], pa.string())
 
     return decode_ids(ids)
 
