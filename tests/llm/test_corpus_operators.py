@@ -5,11 +5,13 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from traywise.llm import (byte_bpe, exact_dedup, fingerprints, language_id, line_quality, mixing, near_dedup,
                           repeated_passages, sharding, token_counts)
+from traywise.llm.arrow_text import even_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string, block string"
 SPACE = re.compile("[\x20\x09-\x0D]")
@@ -222,3 +224,10 @@ def test_models_without_labelled_rows(spark, empty):
     assert [tuple(r.p) for r in texts.select(language_id.predict("text", languages).alias("p")).collect()] == [("und", 0.0)] * 2
     lines = line_quality.train(empty, "doc_id", "text", "n_chars")
     assert [r.p for r in texts.select(line_quality.quality("text", lines).alias("p")).collect()] == [0.5] * 2
+
+
+@pytest.mark.parametrize("values", [["a" * 7, None, "", "b" * 30, "c", "dd"], [], [None], [[1, 2, 3], None, [], [4] * 12, [5]]])
+def test_even_slices_hold_every_row_in_order(values):
+    slices = list(even_slices(pa.array(values, pa.string() if not values or values == [None] else None), 10))
+    assert [row for part in slices for row in part.to_pylist()] == values
+    assert all(len(part) <= 1 or sum(len(row or "") for row in part.to_pylist()) < 10 for part in slices)

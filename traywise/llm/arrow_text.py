@@ -3,7 +3,9 @@
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_CHARS = 1 << 20
 
@@ -17,6 +19,24 @@ def split_text(text: str, safe_break: re.Pattern, size: int) -> Iterator[str]:
     yield text[start:]
 
 
+def even_slices(values: pa.Array, size: int = BATCH_CHARS) -> Iterator[pa.Array]:
+    """Slice texts or lists so that each slice holds less than ``size`` bytes or elements, or one row that alone passes it.
+
+    Rows of a batch that Spark sends differ in length, so a function that answers slice by slice
+    holds a bounded part of its results at a time. An empty array is one empty slice.
+    """
+    measure = pc.binary_length if pa.types.is_string(values.type) or pa.types.is_large_string(values.type) else pc.list_value_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(values):
+        held = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, held + size)))
+        yield values.slice(start, stop - start)
+        start = stop
+    if not len(values):
+        yield values
+
+
 def even_batches(texts: pa.Array, split: Callable[[str], Iterator[str]],
                  size: int = BATCH_CHARS) -> Iterator[tuple[list[int], list[str]]]:
     """Group the parts of texts into batches of about ``size`` characters, each with the parts' row numbers.

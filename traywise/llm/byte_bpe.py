@@ -12,6 +12,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from traywise.llm.arrow_text import even_batches, split_text
+from traywise.llm.arrow_text import even_batches, even_slices, split_text
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Merges stay within one match of this pattern."""
@@ -111,7 +112,7 @@ def encode(text: Column | str, ranks_file: str, split_chars: int = 1 << 16) -> C
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordIds(ranks)
         sizes = np.array([len(b) for b in encoder.table])
-        for batch in batches:
+        for batch in chain.from_iterable(map(even_slices, batches)):
             ids = [[np.empty(0, np.uint32)] for _ in batch]
             for row, part in encoder.parts(batch, split_chars):
                 ids[row].append(part)
@@ -134,7 +135,7 @@ def decode(ids: Column | str, ranks_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(even_slices, batches)):
             # One row's ids at a time: as Python numbers, those of a whole batch take hundreds of megabytes.
             yield pa.array([b"".join(map(table.__getitem__, row.values.to_numpy().tolist())).decode(errors="replace")
                             if row.is_valid else None for row in batch], pa.string())
