@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.support import data_dir, rows_of
 from traywise import jobs
 from traywise.plans import workbooks as WB
@@ -9,8 +11,11 @@ from traywise.sources import keyed_table as KT
 from traywise.sources.tables import read_table
 
 
+RULE = {"keys": ["store_id", "date"], "order": ["modification_time", "path"]}
+
+
 def _table(spark, root, cols):
-    return sorted(rows_of(spark.read.parquet(root).select(*cols).toPandas()), key=repr)
+    return sorted(rows_of(KT.read_merged(spark, root, **RULE).select(*cols).toPandas()), key=repr)
 
 
 def test_batches_order_and_replays_do_not_matter(spark, tmp_path):
@@ -19,12 +24,12 @@ def test_batches_order_and_replays_do_not_matter(spark, tmp_path):
                                            read_table(spark, tables, "workbook_files")).cache()
     cols = ["store_id", "date", "total_sales", "path"]
     one = str(tmp_path / "one")
-    KT.merge_keyed(spark, one, cand, ["store_id", "date"], ["modification_time", "path"])
+    KT.merge_keyed(one, cand, **RULE)
     parts = cand.randomSplit([1.0, 1.0, 1.0], seed=7)
     many = str(tmp_path / "many")
     for part in reversed(parts):
-        KT.merge_keyed(spark, many, part, ["store_id", "date"], ["modification_time", "path"])
-    KT.merge_keyed(spark, many, parts[0], ["store_id", "date"], ["modification_time", "path"])
+        KT.merge_keyed(many, part, **RULE)
+    KT.merge_keyed(many, parts[0], **RULE)
     assert _table(spark, one, cols) == _table(spark, many, cols)
 
 
@@ -36,11 +41,34 @@ def test_latest_saved_file_wins(spark, tmp_path):
     df = spark.createDataFrame(rows, "store_id long, date date, total_sales double, path string, "
                                      "modification_time timestamp_ntz")
     root = str(tmp_path / "t")
-    KT.merge_keyed(spark, root, df, ["store_id", "date"], ["modification_time", "path"])
-    got = {(r.store_id, r.path) for r in spark.read.parquet(root).collect()}
+    KT.merge_keyed(root, df.limit(0), **RULE)
+    assert KT.read_merged(spark, root, **RULE).count() == 0
+    KT.merge_keyed(root, df, **RULE)
+    got = {(r.store_id, r.path) for r in KT.read_merged(spark, root, **RULE).collect()}
     assert got == {(1, "c"), (2, "d")}
 
 
+def test_a_second_run_merges_into_the_table_of_the_first(spark, tmp_path):
+    tables, target = data_dir("sf0.001"), str(tmp_path / "daily")
+    first = sorted(rows_of(jobs.daily_sales_upsert(spark, tables, target=target).toPandas()), key=repr)
+    # Made-up row: a later revision of one store's first day and a store that the workbooks do not have.
+    day = KT.read_merged(spark, target, **RULE).orderBy("store_id", "date").limit(1)
+    later = day.withColumns({"total_sales": F.lit(1.5), "modification_time": F.lit(dt.datetime(2100, 1, 1)).cast("timestamp_ntz")})
+    KT.merge_keyed(target, later.unionByName(later.withColumn("store_id", F.lit(-1).cast("long"))), **RULE)
+    again = jobs.daily_sales_upsert(spark, tables, target=target)
+    assert again.count() == len(first) + 1
+    assert {r.store_id for r in again.filter("total_sales = 1.5").collect()} >= {-1, day.first().store_id}
+
+
+def test_a_repeated_batch_counts_once(spark, tmp_path):
+    root = str(tmp_path / "batches")
+    KT.append_batch(spark.range(3).withColumnRenamed("id", "store_id"), root, 0)
+    # The first attempt of batch 1 stopped before all of its rows were stored.
+    KT.append_batch(spark.range(10, 12).withColumnRenamed("id", "store_id"), root, 1)
+    KT.append_batch(spark.range(10, 15).withColumnRenamed("id", "store_id"), root, 1)
+    assert sorted(r.store_id for r in KT.read_batches(spark, root).collect()) == [0, 1, 2, 10, 11, 12, 13, 14]
+
+
 def test_weekly_upsert_one_row_per_period(spark):
     out = jobs.weekly_usage_upsert(spark, data_dir("odd"))
     assert out.count() == out.select("store_id", "year", "week").distinct().count()

@@ -41,9 +41,9 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def job(fn):
     """Mark a job entry point: it first releases what earlier jobs persisted."""
     @functools.wraps(fn)
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def run(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
         release_persisted()
-        return fn(spark, tables_dir)
+        return fn(spark, tables_dir, **options)
     return run
 
 
@@ -178,17 +178,24 @@ def plan_vs_policy_trays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
+def _written(table: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write a result to the new folder ``out``, or to one in the work folder, log where it is, and read it back."""
+    spark = table.sparkSession
+    path = out or work_path(spark, name)
+    table.write.mode("errorifexists" if out else "append").parquet(path)
+    log.info("%s is in %s", name, path)
+    return spark.read.parquet(path)
+
+
 @job
-def extract_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_daily_sales(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Daily sales with tray plan per store and date from every projection workbook.
 
-    Writes the table in date order, fails when nothing is extracted, and logs
-    the row count and date range.
+    Writes the table in date order to the new folder ``out`` (default: one in the
+    work folder), fails when nothing is extracted, and logs the row count and date range.
     """
-    out = work_path(spark, "daily_sales")
     daily = WB.extract_daily_sales(_t(spark, tables_dir, "projection_cells"))
-    daily.orderBy("date", "store_id").write.mode("overwrite").parquet(out)
-    table = spark.read.parquet(out)
+    table = _written(daily.orderBy("date", "store_id"), out, "daily_sales")
     profile = table.agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first"),
                         F.max("date").alias("last")).first()
     if profile["rows"] == 0:
@@ -198,24 +205,21 @@ def extract_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def extract_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_weekly_usage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One bread usage record per weekly report file.
 
-    Writes the table by year then week (nulls last) and, beside it, a table that
-    names each workbook with its status, extracted or not, and fails when no file yields a record.
+    Writes the table by year then week (nulls last) to the new folder ``out`` (default: one in the
+    work folder) and, to ``out`` with ``_files`` added, a table that names each workbook with its
+    status, extracted or not. Fails when no file yields a record.
     """
-    out = work_path(spark, "weekly_usage")
     cells = _t(spark, tables_dir, "usage_report_cells")
     weekly = WB.extract_weekly_usage(cells)
-    WB.sort_by_period(weekly).write.mode("overwrite").parquet(out)
-    table = spark.read.parquet(out)
+    table = _written(WB.sort_by_period(weekly), out, "weekly_usage")
     n = table.count()
     if n == 0:
         raise RuntimeError("no weekly usage record extracted: check the report layout and item name")
-    status = work_path(spark, "weekly_usage_files")
-    WB.weekly_file_status(_t(spark, tables_dir, "workbook_files"), cells).write.mode("overwrite").parquet(status)
-    log.info("weekly usage is in %s, the status of each report file in %s", out, status)
-    audit = spark.read.parquet(status)
+    audit = _written(WB.weekly_file_status(_t(spark, tables_dir, "workbook_files"), cells),
+                     out and f"{out}_files", "weekly_usage_files")
     for row in audit.groupBy("status").count().collect():
         log.info("weekly reports %s: %s", row["status"], row["count"])
     return table
@@ -304,31 +308,35 @@ def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge daily sales from all workbook revisions; the most recently saved workbook wins."""
-    root = work_path(spark, "daily_sales_upsert")
+def daily_sales_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge daily sales from all workbook revisions; the most recently saved workbook wins.
+
+    Merges into the table that earlier runs left in ``target``; without it, into a new one in the work folder.
+    """
+    root = target or work_path(spark, "daily_sales_upsert")
     candidates = WB.daily_sales_merge_candidates(
         _t(spark, tables_dir, "projection_cells"), _t(spark, tables_dir, "workbook_files"))
-    KT.merge_keyed(spark, root, candidates, ["store_id", "date"], ["modification_time", "path"], keep="last")
-    return spark.read.parquet(root).select(
+    rule = {"keys": ["store_id", "date"], "order": ["modification_time", "path"]}
+    KT.merge_keyed(root, candidates, **rule)
+    return KT.read_merged(spark, root, **rule).select(
         "store_id", "date", "total_sales", "sheet", *PLAN_COLUMNS, "path")
 
 
 @job
-def weekly_usage_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_usage_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge bread usage records by store, year and week; the most recently saved report wins.
 
-    Records with no readable week or year are written to a quarantine folder
-    instead of being merged.
+    Merges into the table that earlier runs left in ``target``; without it, into a new one in the
+    work folder. Records with no readable week or year are added to a quarantine folder instead.
     """
-    root = work_path(spark, "weekly_usage_upsert")
-    records = WB.weekly_usage_merge_candidates(
-        _t(spark, tables_dir, "usage_report_cells"), _t(spark, tables_dir, "workbook_files"))
+    root = target or work_path(spark, "weekly_usage_upsert")
+    records = persist(WB.weekly_usage_merge_candidates(
+        _t(spark, tables_dir, "usage_report_cells"), _t(spark, tables_dir, "workbook_files")))
     dated = F.col("week").isNotNull() & F.col("year").isNotNull()
-    records.filter(~dated).write.mode("overwrite").parquet(f"{root}/quarantine")
-    KT.merge_keyed(spark, f"{root}/table", records.filter(dated), ["store_id", "year", "week"],
-                   ["modification_time", "path"], keep="last")
-    return spark.read.parquet(f"{root}/table").select(
+    records.filter(~dated).write.mode("append").parquet(f"{root}/quarantine")
+    rule = {"keys": ["store_id", "year", "week"], "order": ["modification_time", "path"]}
+    KT.merge_keyed(f"{root}/table", records.filter(dated), **rule)
+    return KT.read_merged(spark, f"{root}/table", **rule).select(
         "store_id", "year", "week", "file", *METRIC_COLUMNS)
 
 
