@@ -105,40 +105,27 @@ def correlation_matrix(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS,
     """Per key, Pearson correlation of every ordered pair of ``cols``.
 
     Each pair uses the rows where both are non-null; the result is null with
-    fewer than two such rows or when either side is constant there. One
-    aggregate pass computes the co-moments of all unordered pairs with Spark's
-    numerically stable ``regr_sxx/regr_syy/regr_sxy``; both orders of a pair
-    share one value, so the matrix is exactly symmetric.
+    fewer than two such rows or when either side is constant there. Every row
+    becomes one row per unordered pair, so three of Spark's numerically stable
+    moments serve all pairs; both orders of a pair share one value, so the matrix
+    is exactly symmetric.
 
     Returns ``*keys, col_a, col_b, corr``.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"p{len(pairs)}"
-            pairs.append((a, b, tag))
-            y, x = F.col(a), F.col(b)
-            aggs += [
-                F.regr_sxx(y, x).alias(f"{tag}_xx"),
-                F.regr_syy(y, x).alias(f"{tag}_yy"),
-                F.regr_sxy(y, x).alias(f"{tag}_xy"),
-            ]
-    moments = df.groupBy(*keys).agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        xx, yy, xy = F.col(f"{tag}_xx"), F.col(f"{tag}_yy"), F.col(f"{tag}_xy")
-        if a == b:
-            value = F.when(xx > 0, F.lit(1.0))
-        else:
-            value = F.when((xx > 0) & (yy > 0), F.try_divide(xy, F.sqrt(xx * yy)))
-        # Rounding can push |r| a hair past 1; greatest/least skip nulls, so clamp only values.
-        value = F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("corr")))
-    return moments.select(*keys, F.explode(F.array(*entries)).alias("e")).select(
-        *keys, "e.col_a", "e.col_b", "e.corr")
+    pairs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                               F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+                      for i, a in enumerate(cols) for b in cols[i:]])
+    moments = df.select(*keys, F.inline(pairs)).groupBy(*keys, "col_a", "col_b").agg(
+        F.regr_sxx("_y", "_x").alias("xx"), F.regr_syy("_y", "_x").alias("yy"), F.regr_sxy("_y", "_x").alias("xy"))
+    same = F.col("col_a") == F.col("col_b")
+    ratio = F.when(same, F.lit(1.0)).otherwise(F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy"))))
+    # Rounding can push |r| a hair past 1; greatest/least skip nulls, so clamp only values.
+    value = F.when((F.col("xx") > 0) & (F.col("yy") > 0) & ratio.isNotNull(),
+                   F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
+    order = F.struct("col_a", "col_b")
+    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
+    both = F.when(same, F.array(order)).otherwise(F.array(order, swapped))
+    return moments.select(*keys, value.alias("corr"), F.inline(both)).select(*keys, "col_a", "col_b", "corr")
 
 
 # ---------------------------------------------------------------- SQL statements
