@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words come to their target shares."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(docs))
+    """Repeat or leave out documents or parts of them so that the sources' words come to their target shares."""
+    return mixing.mix_documents(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

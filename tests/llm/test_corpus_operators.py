@@ -184,6 +184,27 @@ def test_mixing(docs, rows, block_words):
     assert found == _by_id(mixing.mix_sources(docs.repartition(5), block_words=block_words, output_shards=4))
 
 
+def test_packed_blocks(docs, rows):
+    blocks = mixing.pack_blocks(docs, block_words=7, output_shards=4).collect()
+    words = {r[0]: [w for w in SPACE.split(r[1] or "") if w] for r in rows}
+    sources, packed, taken = {r[0]: r[3] for r in rows}, {}, dict.fromkeys(words, 0)
+    for piece in blocks:
+        assert piece.source == sources[piece.doc_id] and piece.first_word + piece.words <= len(words[piece.doc_id])
+        packed.setdefault((piece.output_shard, piece.slot), []).append(piece)
+        taken[piece.doc_id] += piece.words
+    for pieces in packed.values():
+        pieces.sort(key=lambda p: p.block_word)
+        ends = [p.block_word + p.words for p in pieces]
+        assert [p.block_word for p in pieces] == [0, *ends[:-1]] and ends[-1] <= 7 and len({p.source for p in pieces}) == 1
+    for shard in range(4):
+        slots = sorted(slot for s, slot in packed if s == shard)
+        assert slots and slots == list(range(len(slots)))
+    assert taken == {i: r.taken for i, r in _by_id(mixing.mix_sources(docs, block_words=7, output_shards=4)).items()}
+    again = mixing.pack_blocks(docs.repartition(5), block_words=7, output_shards=4)
+    assert {r[:5] + r[6:] for r in blocks} == {r[:5] + r[6:] for r in again.collect()}
+    assert {r[:5] for r in blocks} != {r[:5] for r in mixing.pack_blocks(docs, block_words=7, output_shards=4, seed=1).collect()}
+
+
 def test_language_id(spark):
     # Made-up words of two languages; every third text is held out of training.
     rng = random.Random(1)

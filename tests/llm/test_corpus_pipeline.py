@@ -60,6 +60,16 @@ def test_mix_repeats_whole_documents(stage):
     assert sum(r.doc_id == 900 for r in kept) == sum(r.doc_id == 901 for r in kept) == 1
 
 
+def test_mix_takes_parts_of_long_documents(stage):
+    # Source b gets 2/7 of 150% of all words, which is about 1.4 times its only document.
+    texts = {1: " \n" + _text(1, 40_000).replace(" ", "\n ", 50) + " ", 2: _text(2, 30_000), 3: _text(3, 30_000)}
+    kept = stage(corpus_pipeline.mix_sources, [_row(1, texts[1], "b"), _row(2, texts[2]), _row(3, texts[3]), _row(3, texts[2] + " x")])
+    total = sum(len(r.text.split()) for r in kept)
+    found = sum(len(r.text.split()) for r in kept if r.source == "b")
+    assert total == pytest.approx(1.5 * 130_001, abs=2) and found == pytest.approx(1.5 * 130_001 * 2 / 7, abs=2)
+    assert all(any(r.text in text for text in (texts[r.doc_id], texts[2] + " x")) and tuple(r)[5:] == EXTRA for r in kept)
+
+
 def test_whole_run(spark, tmp_path):
     good, junk = [_row(i, _text(i)) for i in range(60)], [_row(i, "$$ ## 11 " * 30) for i in range(60, 90)]
     odd = [_row(100, None), _row(101, ""), _row(102, good[4][1]), _row(102, good[4][1])]
