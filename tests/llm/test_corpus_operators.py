@@ -217,6 +217,20 @@ def test_language_id(spark):
     assert found[900].language == found[901].language == "und"
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    # Made-up words of three languages; training uses about one row in twenty, and the last two languages have few.
+    monkeypatch.setattr(language_id, "TRAIN_ROWS", 100)
+    rng = random.Random(3)
+    parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["xo", "qui", "zy"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(8)), lang)
+            for i, lang in enumerate(["aa"] * 2000 + ["bb"] * 12 + ["cc"] * 12)]
+    docs = spark.createDataFrame([*rows, (5000, "pu pu", "dd")], "doc_id long, text string, lang string")
+    model = language_id.train(docs, "doc_id", "text", "lang")
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    found = _by_id(docs.select("doc_id", language_id.predict("text", model)["language"].alias("language")))
+    assert all(found[i].language == lang for i, _, lang in rows)
+
+
 def test_line_quality(spark):
     # Made-up documents: good lines are plain words, bad ones carry symbols.
     rng = random.Random(2)

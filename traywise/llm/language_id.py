@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 14
 TRAIN_ROWS = 6000
-"""Training uses about this many labelled rows at most, picked by a hash of their key. Document frequencies cover all."""
+"""Training uses about this many labelled rows, picked by a hash of their key. Document frequencies cover all."""
+LANGUAGE_ROWS = 100
+"""Of a language that has fewer rows among those, about this many are used, or all if it has no more."""
 ALPHA, BETA, L1, L2, EPOCHS = 0.5, 1.0, 1e-4, 1e-5, 3
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
@@ -101,27 +103,41 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a language and a text with letters.
 
-    Document frequencies come from all rows. At most about ``TRAIN_ROWS`` vectors, picked by a hash of
-    ``key``, are fitted, a tenth of them only to set the temperature. Without any such row the model knows no
-    language and answers ``und``.
+    Document frequencies and the languages come from all rows. About ``TRAIN_ROWS`` vectors at most, picked by
+    a hash of ``key``, are fitted, and up to about ``LANGUAGE_ROWS`` more for each language that is rare among
+    them, so every language is learned. A tenth of each language's vectors only sets the temperature. Without
+    any such row the model knows no language and answers ``und``.
     """
-    rows = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
+    pick = F.pmod(F.xxhash64(key), F.lit(10**9))
+    rows = (labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
+            .select(pick.alias("pick"), F.col(language).alias("language"), F.col(text).alias("text")))
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, seen, texts = letters_only(), np.zeros(FEATURES, np.int64), 0
+        letters, seen, languages = letters_only(), np.zeros(FEATURES, np.int64), {}
         for batch in batches:
-            for text_ in batch.column(0):
+            for pick_, name, text_ in zip(*batch.columns, strict=True):
                 if (counts := count_ngrams(text_.as_py(), letters)) is not None:
                     seen += counts > 0
-                    texts += 1
-        yield pa.record_batch({"feature": np.arange(-1, FEATURES), "texts": np.append(texts, seen)})
-
-    frequency = (rows.select(text).mapInArrow(document_frequencies, "feature long, texts long")
-                 .groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas().sort_values("feature")["texts"].to_numpy())
-    if not len(frequency) or not frequency[0]:
+                    texts, least = languages.get(name.as_py(), (0, 10**9))
+                    languages[name.as_py()] = texts + 1, min(least, pick_.as_py())
+        found = list(languages.values())
+        yield pa.record_batch({"feature": pa.array([*range(FEATURES), *[-1] * len(found)], pa.int64()),
+                               "language": pa.array([*[None] * FEATURES, *languages], pa.string()),
+                               "texts": pa.array([*seen.tolist(), *(f[0] for f in found)], pa.int64()),
+                               "least": pa.array([*[None] * FEATURES, *(f[1] for f in found)], pa.int64())})
+
+    frequency = (rows.mapInArrow(document_frequencies, "feature long, language string, texts long, least long")
+                 .groupBy("feature", "language").agg(F.sum("texts").alias("texts"), F.min("least").alias("least"))
+                 .toPandas().sort_values(["feature", "language"]))
+    known = frequency[frequency["feature"] < 0]
+    if known.empty:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
-    idf = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 1
-    share = min(1.0, TRAIN_ROWS / frequency[0])
+    total = known["texts"].sum()
+    idf = np.log((1 + total) / (1 + frequency.loc[frequency["feature"] >= 0, "texts"].to_numpy())) + 1
+    share = np.minimum(1, np.maximum(TRAIN_ROWS / total, LANGUAGE_ROWS / known["texts"].to_numpy()))
+    # The row with the least hash is always picked, however the others fall.
+    below = np.maximum(np.ceil(share * 1e9), known["least"].to_numpy() + 1).astype("int64")
+    limits = labelled.sparkSession.createDataFrame(list(zip(known["language"], below.tolist(), strict=True)), "language string, below long")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letters_only()
@@ -132,14 +148,13 @@ def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageMo
                                    "at": pa.array([f[2] for f in found], pa.list_(pa.int64())),
                                    "value": pa.array([f[3] for f in found], pa.list_(pa.float64()))})
 
-    pick = F.pmod(F.xxhash64(key), F.lit(10**9))
-    sample = (rows.select(pick.alias("pick"), language, text).filter(F.col("pick") < share * 1e9)
+    sample = (rows.join(F.broadcast(limits), "language").filter("pick < below").select("pick", "language", "text")
               .mapInArrow(vectors, "pick long, language string, at array<long>, value array<double>")
               .toPandas().sort_values(["pick", "language"]).reset_index(drop=True))
-    languages = sorted(sample["language"].unique())
+    languages = known["language"].tolist()
     labels = sample["language"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     data = list(zip(sample["at"], sample["value"], strict=True))
-    held = np.arange(len(data)) % 10 == 9
+    held = sample.groupby("language").cumcount().to_numpy() % 10 == 9
     weights, bias = train_ftrl([d for d, h in zip(data, held, strict=True) if not h], labels[~held], len(languages))
     scores = np.array([value @ weights[at] + bias for (at, value), h in zip(data, held, strict=True) if h])
     return LanguageModel(languages, idf, weights, bias, fit_temperature(scores, labels[held]))
