@@ -1,11 +1,13 @@
 """The corpus operators applied to the ``documents`` table: one function of (spark, tables_dir) each."""
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.llm import byte_bpe, exact_dedup, language_id, line_quality, mixing, near_dedup, repeated_passages, sharding, token_counts
+from traywise.llm import (byte_bpe, exact_dedup, fill_in_middle, language_id, line_quality, merkle_manifest, mixing, near_dedup,
+                          repeated_passages, sharding, token_counts)
 from traywise.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +87,21 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier in the corpus."""
     cut = repeated_passages.cut_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash all documents into one root, and show for a third of them that lower-casing the text would be noticed."""
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(F.col("text"))
+    rows = read_table(spark, tables_dir, "documents").select("doc_id", "lang", *(
+        merkle_manifest.row_digest(["doc_id", "source", "lang", "n_chars", text]).alias(name) for text, name in (("text", "leaf"), (altered, "changed"))))
+    proved = merkle_manifest.build_manifest(rows, "lang", "doc_id", "leaf", "changed")
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn half of the documents into fill-in-the-middle examples, with digests of each example and of the text rebuilt from it."""
+    made = (read_table(spark, tables_dir, "documents").select("doc_id", fill_in_middle.fill_in_middle("text", "doc_id").alias("made"))
+            .select("doc_id", "made.*"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))

@@ -41,3 +41,19 @@ def running_total(df: DataFrame, group: str, key: str, value: Column, slices: in
     return (df.join(starts, [group, "_slice"])
             .withColumn("before", F.col("_start") + F.coalesce(F.sum("_value").over(within), F.lit(0)))
             .drop("_value", "_slice", "_start"))
+
+
+def numbered(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Save the rows with ``place``: their position from 0 within ``group``, in ascending ``order``, nulls first.
+
+    Rows are dealt to tasks by ranges of group and order, and each range starts where the rows before it end, so
+    a group that holds most rows is spread over many ranges. Rows equal in ``order`` are placed in any order.
+    ``group`` must not be null.
+    """
+    ranged = saved(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = W.partitionBy(group).orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
+    starts = (ranged.groupBy(group, "_range").agg(F.count("*").alias("_rows"))
+              .select(group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
+    within = W.partitionBy(group, "_range").orderBy(*order)
+    placed = ranged.withColumn("_row", F.row_number().over(within) - 1).join(starts, [group, "_range"])
+    return saved(placed.withColumn("place", F.col("_start") + F.col("_row")).drop("_range", "_row", "_start"))
