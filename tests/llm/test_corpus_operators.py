@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from traywise.llm import (byte_bpe, exact_dedup, fingerprints, language_id, line_quality, mixing, near_dedup,
+from traywise.llm import (byte_bpe, exact_dedup, fingerprints, jaccard_join, language_id, line_quality, linking, mixing, near_dedup,
                           repeated_passages, sharding, token_counts)
 from traywise.llm.arrow_text import even_slices
 
@@ -87,13 +87,45 @@ def _component_ids(rows, size, percent):
     return {d: (len(s), root(d)) for d, s in sets.items()}
 
 
+@pytest.fixture
+def small_groups(monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_DOCS", 2)
+    monkeypatch.setattr(linking, "GROUP_DOCS", 3)
+
+
 @pytest.mark.parametrize("size", [2, 5])
-def test_near_copies(docs, rows, size, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 2)
+def test_near_copies(docs, rows, size, small_groups):
     found = _by_id(near_dedup.find_near_copies(docs, shingle_words=size))
     assert {d: (r.n_shingles, r.component_id) for d, r in found.items()} == _component_ids(rows, size, 80)
 
 
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (2, 60)])
+def test_similar_documents(docs, rows, size, percent, small_groups):
+    found = _by_id(jaccard_join.join_similar(docs, shingle_words=size, percent=percent))
+    assert {d: (r.n_shingles, r.component_id) for d, r in found.items()} == _component_ids(rows, size, percent)
+
+
+def test_similar_documents_in_crowds(spark, small_groups):
+    # Made-up texts: variants of a few bases, some near the limit of 80%, and pages that share half of their words only.
+    rng = random.Random(8)
+    bases = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(3)]
+    rows = [(i, " ".join(w if rng.random() > 0.001 * (i % 60) else f"n{rng.randrange(40)}" for w in bases[i % 3])) for i in range(240)]
+    rows += [(300 + i, " ".join([*bases[0][:30], *(f"p{i}_{j}" for j in range(30))])) for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, "a b")], "doc_id long, text string")
+    expected = _component_ids(rows, 2, 80)
+    for operator in (jaccard_join.join_similar, near_dedup.find_near_copies):
+        found = _by_id(operator(docs, shingle_words=2, percent=80))
+        assert {d: (r.n_shingles, r.component_id) for d, r in found.items() if d is not None} == expected
+
+
+def test_long_texts_have_the_same_shingles(monkeypatch):
+    rng = random.Random(9)
+    texts = pa.array([None, "", " ", _words(rng, 3), _words(rng, 500), "x" * 90, _words(rng, 80)])
+    whole = [s.tolist() for s in linking.shingle_sets(texts, 4)]
+    monkeypatch.setattr(linking, "SLICE_CHARS", 10)
+    assert [s.tolist() for s in linking.shingle_sets(texts, 4)] == whole and [len(s) > 0 for s in whole] == [False] * 3 + [True] * 4
+
+
 def test_near_copies_linked_only_through_others(spark):
     # Each made-up text differs from the next by a few words, so the ends are linked only through the middle.
     words = [f"w{i}" for i in range(60)]
@@ -247,7 +279,7 @@ def test_line_quality(spark):
 
 def test_empty_tables(empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    for result in (exact_dedup.find_copies(empty), near_dedup.find_near_copies(empty), repeated_passages.cut_repeats(empty),
+    for result in (exact_dedup.find_copies(empty), near_dedup.find_near_copies(empty), jaccard_join.join_similar(empty), repeated_passages.cut_repeats(empty),
                    mixing.mix_sources(empty), sharding.assign_shards(empty, "doc_id", [1, 1]),
                    empty.select(token_counts.count_tokens("text", model))):
         assert result.count() == 0

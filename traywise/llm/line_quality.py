@@ -19,6 +19,8 @@ from traywise.llm.arrow_text import even_batches
 TRAIN_ROWS = 6000
 """Training uses about this many labelled documents at most, picked by a hash of their key."""
 STEPS, RATE, PENALTY = 300, 0.1, 1e-3
+BATCH_CHARS = 1 << 17
+"""Texts are scored in batches of about this size, as the features of their bytes take many times as much."""
 KINDS = ("letter", "upper", "digit", "space", "stop", "comma", "mark", "bar", "quote", "other")
 OWN = len(KINDS) + 5
 
@@ -216,7 +218,7 @@ def quality(text: Column | str, model: LineModel) -> Column:
         kinds = byte_kinds()
         for batch in batches:
             found = np.empty(len(batch))
-            for rows, texts in even_batches(batch.fill_null(""), lambda t: iter([t])):
+            for rows, texts in even_batches(batch.fill_null(""), lambda t: iter([t]), BATCH_CHARS):
                 share = good_share(*line_features(texts, kinds), model)
                 found[rows] = 1 / (1 + np.exp(-(model.slope * (share - 0.5) + model.offset)))
             yield pa.array(found)

@@ -5,64 +5,25 @@ filled bin in a random order of its own (optimal densification). Bands of bins f
 buckets, and each bucket links its members to one centre instead of to each other.
 The centre is the member that shares most buckets with others, usually the text
 that the others were copied from. Candidates are confirmed on full shingle sets.
-Members that the stars leave outside their centre's component are then compared
-with the centre's other members in blocks, so no link between candidates is lost.
+Members of a bucket that the stars leave in different components are then compared in groups
+of similar documents, and only with groups that hold enough of their shingles, so no link
+between candidates is lost.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.llm.arrow_text import even_batches
+from traywise.llm.linking import ODD, components, links_between_components, mix, shingle_sets, similar_groups
 from traywise.llm.tables import saved
 
-BANDS, BAND_BINS = 40, 6
-"""At a similarity of 0.8, two documents share no bucket with a chance of about 5 in a million."""
+BANDS, BAND_BINS = 60, 8
+"""At a similarity of 0.8, two documents share no bucket with a chance of about 2 in 100,000."""
 BINS = BANDS * BAND_BINS
-BLOCK_DOCS = 256
-ODD = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(texts: list[str]) -> Iterator[np.ndarray]:
-    """For each text, the 64-bit hashes of its words, with A to Z in lower case; ASCII white space parts words."""
-    data = np.frombuffer((" ".join(texts) + " ").encode("utf-8", "surrogatepass"), np.uint8)
-    lower = np.where((data >= 65) & (data <= 90), data + 32, data)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    power = np.full(len(data), ODD)
-    power[0] = 1
-    np.cumprod(power, out=power)
-    letters = _mix(np.arange(1, 257, dtype=np.uint64) * ODD)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters[lower] * power)])
-    edge = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    back = np.full(len(data), INVERSE)
-    back[0] = 1
-    np.cumprod(back, out=back)
-    words = _mix((sums[ends] - sums[starts]) * back[starts])
-    lengths = np.array([len(t.encode("utf-8", "surrogatepass")) + 1 for t in texts])
-    yield from np.split(words, np.searchsorted(starts, np.cumsum(lengths)[:-1]))
-
-
-def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
-    """The sorted distinct hashes of all runs of ``size`` words; of fewer words, the whole sequence as one."""
-    size = min(size, len(words))
-    if not size:
-        return words
-    runs = np.full(len(words) - size + 1, np.uint64(size))
-    for i in range(size):
-        runs = runs * ODD + words[i:len(words) - size + 1 + i]
-    return np.unique(_mix(runs))
 
 
 def bin_orders() -> np.ndarray:
@@ -81,7 +42,7 @@ def bucket_keys(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
         signature[empty] = shingles[first][orders[empty][:, filled].argmin(1)]
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in signature.reshape(BANDS, BAND_BINS).T:
-        keys = _mix(keys * ODD + column)
+        keys = mix(keys * ODD + column)
     return keys
 
 
@@ -89,12 +50,13 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = bin_orders()
         for batch in batches:
-            for rows, texts in even_batches(batch.column(1).fill_null(""), lambda t: iter([t])):
-                sets = [shingle_set(words, shingle_words) for words in word_hashes(texts)]
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).take(pa.array(rows)), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "set_id": pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    "buckets": pa.array([bucket_keys(s, orders).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))})
+            sizes, names, buckets = [], [], []
+            for shingles in shingle_sets(batch.column(1), shingle_words):
+                sizes.append(len(shingles))
+                names.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
+                buckets.append(bucket_keys(shingles, orders).astype(np.int64) if len(shingles) else [])
+            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(names, pa.binary()),
+                                   "buckets": pa.array(buckets, pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, buckets array<long>")
 
@@ -102,89 +64,22 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in even_batches(batch.column(1).fill_null(""), lambda t: iter([t])):
-                yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(rows)), "shingles": pa.array(
-                    [shingle_set(words, shingle_words).astype(np.int64) for words in word_hashes(texts)], pa.list_(pa.int64()))})
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                found = [shingles.astype(np.int64) for shingles in shingle_sets(part.column(1), shingle_words)]
+                yield pa.record_batch({"node": part.column(0), "tokens": pa.array(found, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest node each linked node can reach: ``node`` and ``component`` from edges ``a``, ``b``.
-
-    Every round takes the smallest label among neighbours and then the label of that label, so
-    the number of rounds grows with the logarithm of the longest path.
-    """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
-    while True:
-        near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
-        hooked = labels.join(near, labels["node"] == near["a"]).select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        target = labels.select(F.col("node").alias("component"), F.col("component").alias("jump"))
-        following = saved(hooked.join(target, "component").select("node", "old", F.least("component", "jump").alias("component")))
-        labels = following.drop("old")
-        if following.filter("component < old").isEmpty():
-            return labels
+    return docs.select("doc_id", "text").mapInArrow(sets, "node long, tokens array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are alike enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     return (pairs.join(left, "a").join(right, "b")
             .filter(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b"))
 
 
-def _link_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Task function: the links between two blocks of documents that are not in one component yet."""
-    def link(outsiders: pa.Table, members: pa.Table) -> pa.Table:
-        ids, component = members["node"].to_numpy(), members["component"].to_numpy()
-        shingles = members["shingles"].combine_chunks()
-        sizes = shingles.value_lengths().to_numpy()
-        order = np.argsort(values := shingles.flatten().to_numpy(), kind="stable")
-        values, owner = values[order], np.repeat(np.arange(len(ids)), sizes)[order]
-        a, b = [], []
-        for node, own, wanted in zip(outsiders["node"].to_pylist(), outsiders["component"].to_pylist(), outsiders["shingles"], strict=True):
-            wanted = wanted.values.to_numpy()
-            first, last = np.searchsorted(values, wanted, "left"), np.searchsorted(values, wanted, "right")
-            count = last - first
-            hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-            shared = np.bincount(owner[hits], minlength=len(ids))
-            linked = ids[(100 * shared >= percent * (len(wanted) + sizes - shared)) & (component != own)]
-            a += [node] * len(linked)
-            b += linked.tolist()
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return link
-
-
-def _links_outside_stars(families: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of members that are not in the component of their family's centre, to any member of the family.
-
-    Documents that share a bucket share its centre, so this covers every pair of candidates that the stars
-    have not joined. Families are compared in blocks of at most about ``BLOCK_DOCS`` documents, whatever their size.
-    """
-    node = found.select("node", "component")
-    centre = found.select(F.col("node").alias("centre"), F.col("component").alias("main"))
-    tagged = saved(families.join(node, "node", "left").join(centre, "centre", "left")
-                   .select("centre", "node", F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main"))
-                   .withColumn("outside", F.col("component") != F.col("main")).drop("main"))
-    blocks = saved(tagged.groupBy("centre").agg(F.count("*").alias("members"), F.count_if("outside").alias("outsiders")).filter("outsiders > 0")
-                   .select("centre", *(F.ceil(F.col(c) / BLOCK_DOCS).cast("int").alias(c) for c in ("members", "outsiders"))))
-    rows = saved(tagged.join(blocks, "centre")).join(sets, F.col("node") == F.col("doc_id")).drop("doc_id")
-    place = F.xxhash64("node")
-    outsiders = saved(rows.filter("outside").select(
-        "centre", F.pmod(place, "outsiders").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("members") - F.lit(1).cast("long"))).alias("other"),
-        "node", "component", "shingles"))
-    members = rows.select(
-        "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("outsiders") - F.lit(1).cast("long"))).alias("block"), F.pmod(place, "members").alias("other"),
-        "node", "component", "shingles")
-    pair = ["centre", "block", "other"]
-    return outsiders.groupBy(*pair).cogroup(members.groupBy(*pair)).applyInArrow(_link_blocks(percent), "a long, b long")
-
-
 def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                      percent: int = 80) -> DataFrame:
     """Group documents that are linked by shingle sets with a Jaccard similarity of ``percent`` or more.
@@ -208,12 +103,14 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     families = saved(members.join(centres, "bucket").select(
         F.col("first.node").alias("centre"), F.col("first.n_shingles").alias("n_centre"), "node", "n_shingles").distinct())
     sets = saved(_shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words)
-                 .dropDuplicates(["doc_id"]))
+                 .dropDuplicates(["node"]))
 
     alike = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent
     stars = saved(families.filter((F.col("node") != F.col("centre")) & alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
     found = components(saved(_confirmed(stars, sets, percent)))
-    late = _links_outside_stars(families, found, sets, percent)
+    groups = similar_groups(sets)
+    late = links_between_components(saved(members.select("node", F.col("bucket").alias("key")).join(groups, "node")),
+                                    sets.join(groups, "node").withColumn("n", F.size("tokens").cast("long")), found, percent)
     stars_of_components = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
     merged = components(saved(late.unionByName(stars_of_components)))
 

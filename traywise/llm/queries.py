@@ -6,8 +6,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.llm import (byte_bpe, exact_dedup, fill_in_middle, language_id, line_quality, merkle_manifest, mixing, near_dedup,
-                          repeated_passages, sharding, token_counts)
+from traywise.llm import (byte_bpe, exact_dedup, fill_in_middle, jaccard_join, language_id, line_quality, merkle_manifest, mixing,
+                          near_dedup, repeated_passages, sharding, token_counts)
 from traywise.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +105,8 @@ def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "made.*"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 85% of their runs of four words."""
+    return jaccard_join.join_similar(read_table(spark, tables_dir, "documents"), shingle_words=4, percent=85)
