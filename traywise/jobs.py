@@ -21,6 +21,8 @@ from traywise.operators import projection_layout as PL
 from traywise.operators import usage_layout as UL
 from traywise.plans import efficiency as EF
 from traywise.plans import forecasting as FP
+from traywise.plans import from_workbooks as FW
+from traywise.plans import plan_quality as PQ
 from traywise.plans import scenarios as SC
 from traywise.plans import table_reports as TR
 from traywise.plans import workbooks as WB
@@ -112,6 +114,30 @@ def csv_round_trip_weekly_usage(spark: SparkSession, tables_dir: str) -> DataFra
     return scan_csv(spark, path, WEEKLY_USAGE)
 
 
+@job
+def uncompared_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store weeks and usage reports that the weekly comparison leaves out, and why."""
+    return PQ.uncompared_weeks(_t(spark, tables_dir, "daily_sales"), _t(spark, tables_dir, "weekly_usage"))
+
+
+@job
+def plan_bias_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and weekday, how many breads the tray plan was above or below use."""
+    return PQ.plan_bias_by_weekday(_t(spark, tables_dir, "daily_sales"), _t(spark, tables_dir, "daily_usage"))
+
+
+@job
+def daily_sales_first_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's first ten rows of the daily sales table in date order."""
+    return TR.daily_sales_first_days(_t(spark, tables_dir, "daily_sales"))
+
+
+@job
+def weekly_usage_first_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's first ten bread usage records in order of report year and week."""
+    return TR.weekly_usage_first_reports(_t(spark, tables_dir, "weekly_usage"))
+
+
 # ---------------------------------------------------------------- tray policies
 
 @job
@@ -340,8 +366,46 @@ def weekly_usage_upsert(spark: SparkSession, tables_dir: str, target: str | None
         "store_id", "year", "week", "file", *METRIC_COLUMNS)
 
 
+@job
+def stale_sales_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store days on which the exported daily sales table no longer matches the workbooks."""
+    extracted = WB.extract_daily_sales(_t(spark, tables_dir, "projection_cells"))
+    # Both aggregations read the extracted rows, so they are written once.
+    return PQ.stale_sales_export(_t(spark, tables_dir, "daily_sales"), _written(extracted, None, "stale_sales_export"))
+
+
+@job
+def weekly_report_from_workbooks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """From cells to each store's plan and the 275 and 300 policies beside its reported weekly bread usage.
+
+    Leaves the table of every stage in ``out`` (default: a new folder in the work folder); run again with the same
+    folder after a stop, the job goes on where it ended.
+    """
+    return FW.weekly_report_from_workbooks(
+        _t(spark, tables_dir, "projection_cells"), _t(spark, tables_dir, "usage_report_cells"), out or work_path(spark, "weekly_report"))
+
+
 # ---------------------------------------------------------------- forecasting
 
+@job
+def train_from_workbooks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """From cells to a saved demand model: extract, estimate daily use, backtest and fit; scores per fold.
+
+    Leaves the table of every stage and the model in ``out`` (default: a new folder in the work folder); run again
+    with the same folder after a stop, the job goes on where it ended.
+    """
+    return FW.train_from_workbooks(
+        _t(spark, tables_dir, "projection_cells"), _t(spark, tables_dir, "usage_report_cells"), out or work_path(spark, "train_from_workbooks"))
+
+
+@job
+def forecast_vs_plan_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fold, the errors of the demand model and of the stores' own tray plans on the same held-out days."""
+    feats = _features(spark, tables_dir)
+    predictions, _ = FP.backtest_predictions(feats, FC.fold_calendar(feats))
+    return PQ.forecast_vs_plan(predictions, _t(spark, tables_dir, "daily_sales"))
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand features, persisted: fold boundaries and scoring both read them."""
     return persist(FC.demand_features(_t(spark, tables_dir, "daily_usage")))

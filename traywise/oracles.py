@@ -12,6 +12,7 @@ from traywise.operators import forecast as FC
 from traywise.operators import projection_layout as PL
 from traywise.operators import usage_layout as UL
 from traywise.plans import efficiency as EF
+from traywise.plans import plan_quality as PQ
 from traywise.plans import scenarios as SC
 from traywise.plans import table_reports as TR
 from traywise.plans import workbooks as WB
@@ -26,6 +27,10 @@ ORACLE_SQL: dict[str, str] = {
     "weekly_plan_rollup": TR.WEEKLY_PLAN_ROLLUP_SQL,
     "daily_coverage_profile": TR.DAILY_COVERAGE_PROFILE_SQL,
     "duplicate_weekly_reports": TR.DUPLICATE_WEEKLY_REPORTS_SQL,
+    "uncompared_weeks": PQ.UNCOMPARED_WEEKS_SQL,
+    "plan_bias_by_weekday": PQ.PLAN_BIAS_BY_WEEKDAY_SQL,
+    "daily_sales_first_days": TR.DAILY_SALES_FIRST_DAYS_SQL,
+    "weekly_usage_first_reports": TR.WEEKLY_USAGE_FIRST_REPORTS_SQL,
     "csv_round_trip_weekly_usage": TR.CSV_ROUND_TRIP_WEEKLY_USAGE_SQL,
     "daily_tray_sizing": SC.DAILY_TRAY_SIZING_SQL,
     "weekly_scenario_breads": SC.WEEKLY_SCENARIO_BREADS_SQL,

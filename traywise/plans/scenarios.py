@@ -7,13 +7,14 @@ the analysis weeks per store and compared with reported usage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traywise import BREAD_ITEM
 from traywise.functions import sql_text as S
 from traywise.functions.calendar import ANCHOR, WEEKS
 from traywise.operators import inventory as inv
+from traywise.plans.table_reports import first_rows
 
 SWEEP_TRAY_VALUES = tuple(range(200, 401, 25))
 """Tray values compared by the sweep: 200 to 400 in steps of 25."""
@@ -85,13 +86,7 @@ def scenario_first_periods(scenarios: DataFrame, n: int = 10, cols=PREVIEW_COLUM
     """
     ties = ["actual_usage", "theoretical_usage", "usage_variance", "usage_variance_usd",
             "projected_breads_275", "projected_breads_300"]
-    order = Window.partitionBy("store_id").orderBy(
-        *[F.col(c).asc_nulls_last() for c in ["week", "year", "file"] + ties])
-    return (
-        scenarios.withColumn("position", F.row_number().over(order))
-        .filter(F.col("position") <= n)
-        .select("store_id", "position", *cols)
-    )
+    return first_rows(scenarios, ["week", "year", "file", *ties], n).select("store_id", "position", *cols)
 
 
 def tray_value_sweep(shift_sales: DataFrame, weekly_usage: DataFrame,

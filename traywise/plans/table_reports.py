@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traywise import BREAD_ITEM
 from traywise.functions import sql_text as S
 from traywise.operators.inventory import plan_rollup
+from traywise.schemas import METRIC_COLUMNS, PLAN_COLUMNS
 
 
 def daily_coverage_profile(daily_sales: DataFrame) -> DataFrame:
@@ -36,6 +37,29 @@ def duplicate_weekly_reports(weekly_usage: DataFrame, item: str = BREAD_ITEM) ->
 weekly_plan_rollup = plan_rollup
 
 
+def first_rows(table: DataFrame, order: list[str], n: int = 10, keys: tuple[str, ...] = ("store_id",)) -> DataFrame:
+    """The first ``n`` rows of each key in ascending ``order``, nulls last, numbered by ``position`` from 1.
+
+    Spark keeps only the first ``n`` rows of a key in every task before it shuffles, so a key with
+    most of the rows costs no more than others. The limit is the feature: a preview of fixed size.
+    """
+    by = Window.partitionBy(*keys).orderBy(*(F.col(c).asc_nulls_last() for c in order))
+    return table.withColumn("position", F.row_number().over(by)).filter(F.col("position") <= n)
+
+
+def daily_sales_first_days(daily_sales: DataFrame, n: int = 10) -> DataFrame:
+    """Each store's first rows of the daily sales table by date; repeated rows each take a position."""
+    columns = ["date", "total_sales", "sheet", *PLAN_COLUMNS]
+    return first_rows(daily_sales, columns, n).select("store_id", "position", *columns)
+
+
+def weekly_usage_first_reports(weekly_usage: DataFrame, n: int = 10, item: str = BREAD_ITEM) -> DataFrame:
+    """Each store's first usage records of an item by report year and week; records without a year come last."""
+    records = weekly_usage.filter(F.col("item") == F.lit(item))
+    return first_rows(records, ["year", "week", "file", *METRIC_COLUMNS], n).select(
+        "store_id", "position", *METRIC_COLUMNS, "week", "year", "file")
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB SQL stating what the queries above return, over tables registered as
 # views under their names; used to test the Spark plans.
@@ -69,3 +93,14 @@ SELECT store_id, item, actual_usage, theoretical_usage, adjusted_sales, usage_va
        theoretical_cogs_pct, cogs_pct_variance, week, year, file
 FROM weekly_usage
 """
+
+_FIRST_ROWS = "SELECT store_id, row_number() OVER (PARTITION BY store_id ORDER BY {order}) AS position, {columns} FROM {table}"
+_SALES = ["date", "total_sales", "sheet", *PLAN_COLUMNS]
+
+DAILY_SALES_FIRST_DAYS_SQL = _FIRST_ROWS.format(
+    order=", ".join(f"{c} NULLS LAST" for c in _SALES), columns=", ".join(_SALES), table="daily_sales") + " QUALIFY position <= 10"
+
+WEEKLY_USAGE_FIRST_REPORTS_SQL = _FIRST_ROWS.format(
+    order=", ".join(f"{c} NULLS LAST" for c in ["year", "week", "file", *METRIC_COLUMNS]),
+    columns=", ".join([*METRIC_COLUMNS, "week", "year", "file"]),
+    table="weekly_usage WHERE item = 'French Bread 32 ct'") + " QUALIFY position <= 10"
