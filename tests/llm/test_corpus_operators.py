@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -174,7 +175,21 @@ def test_byte_bpe(docs, rows):
     found = _by_id(docs.select("doc_id", byte_bpe.round_trip_digests("text", ranks, 50).alias("d")).select("doc_id", "d.*"))
     for doc_id, text, *_ in rows:
         assert found[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
-        assert found[doc_id].n_tokens == len(encoding.encode_ordinary(text or ""))
+        ids = encoding.encode_ordinary(text or "")
+        assert found[doc_id].n_tokens == len(ids)
+        assert found[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
+def test_byte_bpe_splits_every_character_like_tiktoken():
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("own", pat_str=byte_bpe.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = byte_bpe.WordIds(ranks, byte_bpe.stand_ins())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 20_000):
+        text = "".join(f"a{c}1 " for c in characters[start:start + 20_000])
+        assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
 
 
 def test_fingerprints(spark):
@@ -188,6 +203,15 @@ def test_fingerprints(spark):
     assert all(row), row
 
 
+def test_fingerprints_of_texts_without_line_ends(spark):
+    # Made-up words; half of each text is the same.
+    rng = random.Random(7)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(900)]
+    pairs = [(" ".join(words[:600]), " ".join(words[300:])), ("".join(map(chr, range(0x4E00, 0x4E00 + 1200))), "".join(map(chr, range(0x4E00 + 600, 0x4E00 + 1800))))]
+    prints = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.fingerprint(c).alias(c) for c in "ab")).checkpoint()
+    assert all(0.3 < r[0] < 0.7 for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_sharding(docs, rows):
     placed = sharding.assign_shards(docs, "doc_id", [1.0] * 5).withColumn("grown", sharding.rendezvous_shard("doc_id", [1.0] * 6)).collect()
     assert len(placed) == len(rows) and all(r.grown in (r.shard, 5) for r in placed)

@@ -12,6 +12,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -35,6 +36,23 @@ BREAK = re.compile(r"(?<=\S)(?= )")
 DIGEST = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
+@cache
+def stand_ins() -> dict[int, str]:
+    """For each character that the packages put in different classes, one that stands for it when a text is split.
+
+    They follow different versions of Unicode, and tiktoken's counts. An encoder of single bytes leaves out what its
+    pattern does not match, which shows a class's members.
+    """
+    import tiktoken
+
+    every, found = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000), {}
+    for name, example in (("\\p{L}", "a"), ("\\p{N}", "1"), ("\\s", "\t")):
+        encoder = tiktoken.Encoding("class", pat_str=name, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        wanted, held = set(encoder.decode(encoder.encode_ordinary(every))), set(regex.findall(name, every))
+        found |= {ord(c): found.get(ord(c), "!") for c in held - wanted} | {ord(c): example for c in wanted - held}
+    return found
+
+
 def byte_characters() -> list[str]:
     """One printable character for each byte: itself where it is printable Latin-1, else one from U+0100 on."""
     shown = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
@@ -72,7 +90,7 @@ def token_bytes(vocab: dict[str, int]) -> list[bytes]:
 class WordIds(dict):
     """The ids of each match of the word pattern, encoded at first sight and remembered."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], others: dict[int, str]):
         from tokenizers.models import BPE
 
         super().__init__()
@@ -81,6 +99,7 @@ class WordIds(dict):
         self.characters = dict(enumerate(byte_characters()))
         self.table = token_bytes(vocab)
         self.words = regex.compile(WORD_PATTERN)
+        self.others, self.other = others, frozenset(map(chr, others))
 
     def __missing__(self, word: str) -> bytes:
         characters = word.encode().decode("latin-1").translate(self.characters)
@@ -92,7 +111,10 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), np.uint32)
+        words = self.words.findall(text)
+        if not text.isascii() and not self.other.isdisjoint(text):
+            words = [text[match.start():match.end()] for match in self.words.finditer(text.translate(self.others))]
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
     def parts(self, batch: pa.Array, split_chars: int) -> Iterator[tuple[int, np.ndarray]]:
         """The ids of each part of the batch's texts, with the text's row number."""
@@ -106,11 +128,11 @@ def encode(text: Column | str, ranks_file: str, split_chars: int = 1 << 16) -> C
     ``starts`` counts characters from 0; a token that begins inside a character starts at that character.
     Null gives null and an empty text empty arrays. No special tokens are added or recognised.
     """
-    ranks = read_ranks(ranks_file)
+    ranks, others = read_ranks(ranks_file), stand_ins()
 
     @F.arrow_udf("ids array<int>, starts array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordIds(ranks)
+        encoder = WordIds(ranks, others)
         sizes = np.array([len(b) for b in encoder.table])
         for batch in chain.from_iterable(map(even_slices, batches)):
             ids = [[np.empty(0, np.uint32)] for _ in batch]
@@ -149,11 +171,11 @@ def round_trip_digests(text: Column | str, ranks_file: str, split_chars: int = 1
     ``ids_sha256`` is over the ids as little-endian unsigned 32-bit integers and ``decoded_sha256``
     over the decoded bytes. A null text counts as empty. Long texts are worked through in parts.
     """
-    ranks = read_ranks(ranks_file)
+    ranks, others = read_ranks(ranks_file), stand_ins()
 
     @F.arrow_udf(DIGEST)
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordIds(ranks)
+        encoder = WordIds(ranks, others)
         for batch in batches:
             counts = [0] * len(batch)
             of_ids, of_bytes = ([hashlib.sha256() for _ in batch] for _ in range(2))

@@ -1,14 +1,14 @@
 """Document fingerprints: a homomorphic multiset hash of paragraphs.
 
 Every paragraph is hashed to a wide vector of zeros and ones, and a document's
-fingerprint is the sum of its paragraphs' vectors modulo 2^20, with the number of
+fingerprint is the sum of its paragraphs' vectors modulo 2^30, with the number of
 paragraphs beside it. Order does not matter, equal texts have equal fingerprints,
 and adding or removing a paragraph adds or subtracts its vector. Read as +1 and -1,
 the vectors of different paragraphs are almost at right angles, so the angle between
 two fingerprints tells how much two documents share.
 
-Three 20-bit sums are packed into one bigint, with a spare bit above each that takes
-the carry and is cleared, so one addition works on three sums.
+Two 30-bit sums are packed into one bigint, with a spare bit above each that takes
+the carry and is cleared, so one addition works on both.
 """
 
 from pyspark.sql import Column
@@ -16,19 +16,34 @@ from pyspark.sql import functions as F
 
 PARAGRAPH_END = "\n|(?<=[.!?]) "
 """Paragraphs end at a line break or after a sentence, so that texts of one line have parts as well."""
-ONES = 1 | 1 << 21 | 1 << 42
-SUMS = ONES * (2**20 - 1)
-STEPS = 21
+LONG_PART, WORD_END = 200, "(?<= )|(?<=[\\u3040-\\u9FFF\\uAC00-\\uD7AF])"
+"""Parts of more characters than this are cut further, after about one word in 16, chosen by its hash."""
+BITS = 30
+SHIFT = BITS + 1
+ONES = 1 | 1 << SHIFT
+SUMS = ONES * (2**BITS - 1)
+STEPS = SHIFT
 SEEDS = (1, 2)
 
 
+def paragraphs_of(text: Column) -> Column:
+    """The parts of a text that are hashed. Where they end depends on the text around each place alone."""
+    def cut(part: Column) -> Column:
+        words = F.transform(F.split(part, WORD_END), lambda word: F.when(F.xxhash64(word) % 16 == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+        return F.split(F.array_join(words, ""), "\n")
+
+    parts = F.split(text, PARAGRAPH_END)
+    return F.when(F.length(text) <= LONG_PART, parts).otherwise(
+        F.flatten(F.transform(parts, lambda part: F.when(F.length(part) <= LONG_PART, F.array(part)).otherwise(cut(part)))))
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text as an array of bigint: the number of paragraphs, then the packed sums.
 
     A null text counts as empty, which is one empty paragraph.
     """
     text = F.col(text) if isinstance(text, str) else text
-    paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    paragraphs = paragraphs_of(F.coalesce(text, F.lit("")))
 
     def sums(hashes: Column) -> Column:
         return F.transform(
@@ -61,7 +76,7 @@ def add(a: Column, b: Column) -> Column:
 
 def remove(a: Column, b: Column) -> Column:
     """The fingerprint that is left when the paragraphs of ``b`` are taken out of ``a``, which holds them."""
-    spare = ONES << 20
+    spare = ONES << BITS
     return F.concat(F.array(a[0] - b[0]), F.zip_with(
         _sums(a), _sums(b),
         lambda x, y: (x + F.lit(spare) - y).bitwiseAND(F.lit(SUMS))))
@@ -77,14 +92,14 @@ def likeness(a: Column, b: Column) -> Column:
 
     It estimates the shared part of the paragraphs with an error of about 0.09, and is 1 for equal fingerprints.
     """
-    low = F.lit(2**20 - 1)
+    low = F.lit(2**BITS - 1)
 
     def dot(x: Column, y: Column) -> Column:
         def product(u: Column, v: Column) -> Column:
             def at(bits: int) -> Column:
                 return ((2 * F.shiftright(u, bits).bitwiseAND(low) - x[0]).cast("double")
                         * (2 * F.shiftright(v, bits).bitwiseAND(low) - y[0]).cast("double"))
-            return at(0) + at(21) + at(42)
+            return at(0) + at(SHIFT)
         return F.aggregate(F.zip_with(_sums(x), _sums(y), product),
                            F.lit(0.0), lambda total, p: total + p)
 
