@@ -61,9 +61,10 @@ def _least_overlap(n: Column | str, percent: int) -> Column:
 
 def _with_shared_tokens(signed: DataFrame, percent: int) -> DataFrame:
     """The documents, one of each token set, that share enough of their first tokens with others: ``node`` and ``n``."""
+    # Shared tokens grow with the corpus, so they are joined by a shuffle at every size.
     tokens = signed.select("doc_id", F.xxhash64("set_id").alias("set"), F.explode("first").alias("token"))
     shared = saved(tokens.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high").select("token"))
-    counts = tokens.select("doc_id", "token").join(shared, "token", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    counts = tokens.select("doc_id", "token").join(shared.hint("merge"), "token", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
     wanted = F.greatest(F.lit(1), F.floor(_least_overlap("n_shingles", percent) * SPARE / 100))
     return saved(signed.select("doc_id", "set_id", "n_shingles").join(counts, "doc_id").filter(F.col("shared") >= wanted)
                  .groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")).drop("set_id"))
@@ -76,7 +77,7 @@ def _rarest_tokens(tokens: DataFrame, percent: int) -> DataFrame:
     """
     each = tokens.select("node", "n", F.explode("tokens").alias("token"))
     repeated = saved(each.groupBy("token").agg(F.count("*").alias("documents")).filter("documents > 1"))
-    found = (each.join(repeated, "token").groupBy("node", "n")
+    found = (each.join(repeated.hint("merge"), "token").groupBy("node", "n")
              .agg(F.array_sort(F.collect_list(F.struct("documents", "token"))).alias("listed"))
              .filter(F.size("listed") >= _least_overlap("n", percent)))
     rare = F.slice("listed", F.lit(1), (F.size("listed") - _least_overlap("n", percent) + 1).cast("int"))
@@ -87,8 +88,9 @@ def _joined(docs: DataFrame, percent: int) -> DataFrame:
     """The component of every document that is linked with another: ``node`` and ``component``."""
     docs = saved(docs.join(similar_groups(docs), "node"))
     entries = saved(docs.select("node", "group", F.explode("rare").alias("key")))
-    first = entries.groupBy("key").agg(F.min("group").alias("first"))
-    near = entries.join(first, "key").select("node", F.explode(F.array("group", "first")).alias("group")).distinct()
+    first = entries.groupBy("key").agg(F.min("group").alias("family"))
+    entries = saved(entries.join(first, "key"))
+    near = entries.select("node", F.explode(F.array("group", "family")).alias("group")).distinct()
     found = components(links_with_groups(saved(near), docs, percent))
     late = links_between_components(entries, docs, found, percent)
     return components(saved(late.unionByName(found.select(F.col("component").alias("a"), F.col("node").alias("b")))))

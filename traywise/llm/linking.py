@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traywise.llm.arrow_text import even_batches, split_text
@@ -109,14 +109,20 @@ def similar_groups(sets: DataFrame) -> DataFrame:
 
 
 def _open_groups(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Task function: links between documents and the members of one group, as edges that join the same documents."""
+    """Task function: links between documents and the members of one group, as edges that join the same documents.
+
+    Documents of one component, where that is given, are not compared.
+    """
     def link(queries: pa.Table, members: pa.Table) -> pa.Table:
         ids, sizes = members["node"].to_numpy(), members["n"].to_numpy()
         lists = members["tokens"].combine_chunks()
         order = np.argsort(values := lists.flatten().to_numpy(), kind="stable")
         values, owner = values[order], np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())[order]
+        known = "component" in members.column_names
+        component = members["component"].to_numpy() if known else ids
+        own = queries["component" if known else "node"].to_pylist()
         a, b, between = [], [], set()
-        for node, n, tokens in zip(queries["node"].to_pylist(), queries["n"].to_pylist(), queries["tokens"], strict=True):
+        for node, apart, n, tokens in zip(queries["node"].to_pylist(), own, queries["n"].to_pylist(), queries["tokens"], strict=True):
             tokens = tokens.values.to_numpy()
             first, last = np.searchsorted(values, tokens, "left"), np.searchsorted(values, tokens, "right")
             count = last - first
@@ -124,7 +130,7 @@ def _open_groups(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 continue
             hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             shared = np.bincount(owner[hits], minlength=len(ids))
-            linked = np.flatnonzero((100 * shared >= percent * (n + sizes - shared)) & (ids != node)).tolist()
+            linked = np.flatnonzero((100 * shared >= percent * (n + sizes - shared)) & (component != apart)).tolist()
             if linked:
                 a.append(node)
                 b.append(ids[linked[0]])
@@ -156,14 +162,25 @@ def links_with_groups(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFr
 def links_between_components(entries: DataFrame, docs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different components that share a key, as edges ``a``, ``b``.
 
-    ``entries`` has ``node``, ``group`` and ``key``; ``found`` the components so far. Of two documents in different
-    components, at least one is outside the key's largest component, so only those look for partners.
+    ``entries`` has ``node``, ``key`` and ``family``, which stands for keys with much the same documents, so that those meet once
+    and not once a key. Keys within one component are left out. Of two documents in different components, at least one is
+    outside the family's largest component; these are compared with all of the family, in blocks of at most about ``BLOCK_DOCS``.
     """
     placed = entries.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    matrix = saved(placed.groupBy("key", "group", "component").agg(F.count("*").alias("members")))
-    largest = (matrix.groupBy("key", "component").agg(F.sum("members").alias("members"))
-               .groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
-               .filter("parts > 1").select("key", "main"))
-    outside = placed.join(largest, "key").filter("component != main").select("key", "node", F.col("component").alias("own"))
-    pairs = outside.join(matrix, "key").filter("own != component").select("node", "group").distinct()
-    return links_with_groups(saved(pairs), docs, percent)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    members = saved(placed.join(mixed, "key", "left_semi").select("family", "node", "component").distinct())
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("docs"))
+    blocks = saved(sizes.groupBy("family").agg(F.max_by("component", F.struct("docs", "component")).alias("main"), F.sum("docs").alias("docs"),
+                                               F.max("docs").alias("most"))
+                   .select("family", "main", *(F.ceil(c / BLOCK_DOCS).cast("int").alias(name) for name, c in (
+                       ("inner", F.col("docs")), ("outer", F.col("docs") - F.col("most"))))).filter("outer > 0"))
+    rows = members.join(blocks, "family").join(docs.select(*(F.col(c).alias(c) for c in ("node", "n", "tokens"))), "node")
+    place, body = F.xxhash64("node"), ["node", "component", "n", "tokens"]
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    asking = rows.filter("component != main").select("family", F.pmod(place, "outer").cast("int").alias("block"), every("inner").alias("other"), *body)
+    asked = rows.select(F.col("family").alias("family"), every("outer").alias("block"), F.pmod(place, "inner").cast("int").alias("other"), *(F.col(c).alias(c) for c in body))
+    pair = ["family", "block", "other"]
+    return saved(asking.groupBy(*pair).cogroup(asked.groupBy(*pair)).applyInArrow(_open_groups(percent), "a long, b long"))

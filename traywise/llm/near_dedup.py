@@ -5,9 +5,8 @@ filled bin in a random order of its own (optimal densification). Bands of bins f
 buckets, and each bucket links its members to one centre instead of to each other.
 The centre is the member that shares most buckets with others, usually the text
 that the others were copied from. Candidates are confirmed on full shingle sets.
-Members of a bucket that the stars leave in different components are then compared in groups
-of similar documents, and only with groups that hold enough of their shingles, so no link
-between candidates is lost.
+Members of a bucket that the stars leave in different components are then compared in blocks,
+and only with blocks that hold enough of their shingles, so no link between candidates is lost.
 """
 
 import hashlib
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.llm.linking import ODD, components, links_between_components, mix, shingle_sets, similar_groups
+from traywise.llm.linking import ODD, components, links_between_components, mix, shingle_sets
 from traywise.llm.tables import saved
 
 BANDS, BAND_BINS = 60, 8
@@ -98,8 +97,8 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     crowded = saved(entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
     members = saved(entries.join(crowded, "bucket"))
     common = members.groupBy("node").agg(F.sum("members").alias("company"))
-    centres = (members.join(common, "node").groupBy("bucket")
-               .agg(F.min(F.struct(-F.col("company"), "node", "n_shingles")).alias("first")))
+    centres = saved(members.join(common, "node").groupBy("bucket")
+                    .agg(F.min(F.struct(-F.col("company"), "node", "n_shingles")).alias("first")))
     families = saved(members.join(centres, "bucket").select(
         F.col("first.node").alias("centre"), F.col("first.n_shingles").alias("n_centre"), "node", "n_shingles").distinct())
     sets = saved(_shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words)
@@ -108,9 +107,8 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     alike = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent
     stars = saved(families.filter((F.col("node") != F.col("centre")) & alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
     found = components(saved(_confirmed(stars, sets, percent)))
-    groups = similar_groups(sets)
-    late = links_between_components(saved(members.select("node", F.col("bucket").alias("key")).join(groups, "node")),
-                                    sets.join(groups, "node").withColumn("n", F.size("tokens").cast("long")), found, percent)
+    entries = members.join(centres, "bucket").select("node", F.col("bucket").alias("key"), F.col("first.node").alias("family"))
+    late = links_between_components(entries, sets.withColumn("n", F.size("tokens").cast("long")), found, percent)
     stars_of_components = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
     merged = components(saved(late.unionByName(stars_of_components)))
 
