@@ -73,3 +73,12 @@ def test_weekly_upsert_one_row_per_period(spark):
     out = jobs.weekly_usage_upsert(spark, data_dir("odd"))
     assert out.count() == out.select("store_id", "year", "week").distinct().count()
     assert out.filter("week IS NULL OR year IS NULL").count() == 0
+
+
+def test_quarantined_reports_count_once(spark, tmp_path):
+    target = str(tmp_path / "weekly")
+    kept = []
+    for _ in range(2):
+        jobs.weekly_usage_upsert(spark, data_dir("sf0.001"), target=target)
+        kept.append(KT.read_merged(spark, f"{target}/quarantine", **WB.QUARANTINE).count())
+    assert kept[0] == kept[1] > 0

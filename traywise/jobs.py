@@ -22,9 +22,12 @@ from traywise.operators import usage_layout as UL
 from traywise.plans import efficiency as EF
 from traywise.plans import forecasting as FP
 from traywise.plans import from_workbooks as FW
+from traywise.plans import item_loss as IL
 from traywise.plans import plan_quality as PQ
+from traywise.plans import sales_history as SH
 from traywise.plans import scenarios as SC
 from traywise.plans import table_reports as TR
+from traywise.plans import tray_planning as TP
 from traywise.plans import workbooks as WB
 from traywise.schemas import METRIC_COLUMNS, PLAN_COLUMNS, WEEKLY_USAGE
 from traywise.sources import keyed_table as KT
@@ -348,18 +351,36 @@ def daily_sales_upsert(spark: SparkSession, tables_dir: str, target: str | None
         "store_id", "date", "total_sales", "sheet", *PLAN_COLUMNS, "path")
 
 
+@job
+def daily_sales_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every figure a store's day ever had across workbook revisions, with the time it was current.
+
+    Merges into the revisions that earlier runs left in ``target``; without it, into new ones in the work folder.
+    """
+    root = target or work_path(spark, "daily_sales_history")
+    SH.merge_revisions(root, WB.daily_sales_merge_candidates(
+        _t(spark, tables_dir, "projection_cells"), _t(spark, tables_dir, "workbook_files")))
+    return SH.read_history(spark, root)
+
+
+@job
+def item_loss_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and inventory item, the units and cost used beyond theory in all weekly reports."""
+    return IL.item_loss(_t(spark, tables_dir, "usage_report_cells"), _t(spark, tables_dir, "workbook_files"))
+
+
 @job
 def weekly_usage_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge bread usage records by store, year and week; the most recently saved report wins.
 
     Merges into the table that earlier runs left in ``target``; without it, into a new one in the
-    work folder. Records with no readable week or year are added to a quarantine folder instead.
+    work folder. Records with no readable week or year are merged by path into ``{target}/quarantine`` instead.
     """
     root = target or work_path(spark, "weekly_usage_upsert")
     records = persist(WB.weekly_usage_merge_candidates(
         _t(spark, tables_dir, "usage_report_cells"), _t(spark, tables_dir, "workbook_files")))
     dated = F.col("week").isNotNull() & F.col("year").isNotNull()
-    records.filter(~dated).write.mode("append").parquet(f"{root}/quarantine")
+    KT.merge_keyed(f"{root}/quarantine", records.filter(~dated), **WB.QUARANTINE)
     rule = {"keys": ["store_id", "year", "week"], "order": ["modification_time", "path"]}
     KT.merge_keyed(f"{root}/table", records.filter(dated), **rule)
     return KT.read_merged(spark, f"{root}/table", **rule).select(
@@ -463,3 +484,15 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's bread use forecast for the day after its last recorded day."""
     return FP.forecast_next_day(_t(spark, tables_dir, "daily_usage"))
+
+
+@job
+def plan_trays_ahead(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Trays for each held-out day from what is known the evening before; saves the model fitted on all days.
+
+    The model goes to ``model_path`` (default: a new folder in the work folder).
+    """
+    days = persist(TP.evening_features(_t(spark, tables_dir, "daily_usage"), _t(spark, tables_dir, "shift_sales")))
+    planned = TP.planned_trays(days)
+    TP.save_tray_model(days, model_path or work_path(spark, "tray_model"))
+    return planned

@@ -12,7 +12,9 @@ from traywise.operators import forecast as FC
 from traywise.operators import projection_layout as PL
 from traywise.operators import usage_layout as UL
 from traywise.plans import efficiency as EF
+from traywise.plans import item_loss as IL
 from traywise.plans import plan_quality as PQ
+from traywise.plans import sales_history as SH
 from traywise.plans import scenarios as SC
 from traywise.plans import table_reports as TR
 from traywise.plans import workbooks as WB
@@ -50,6 +52,8 @@ ORACLE_SQL: dict[str, str] = {
     "extract_item_usage": WB.EXTRACT_ITEM_USAGE_SQL,
     "plan_vs_policy_trays": WB.PLAN_VS_POLICY_TRAYS_SQL,
     "daily_sales_upsert": WB.DAILY_SALES_UPSERT_SQL,
+    "daily_sales_history": SH.DAILY_SALES_HISTORY_SQL,
+    "item_loss_from_reports": IL.ITEM_LOSS_SQL,
     "weekly_usage_upsert": WB.WEEKLY_USAGE_UPSERT_SQL,
     "report_periods": WB.REPORT_PERIODS_SQL,
     "parse_cell_numbers": WB.PARSE_CELL_NUMBERS_SQL,

@@ -14,6 +14,8 @@ from traywise.schemas import METRIC_COLUMNS, PLAN_COLUMNS
 
 DAILY_SALES_COLUMNS = ["store_id", "date", "total_sales", "sheet"] + PLAN_COLUMNS
 WEEKLY_USAGE_COLUMNS = ["store_id", "file"] + METRIC_COLUMNS + ["week", "year"]
+QUARANTINE = {"keys": ["path"], "order": ["modification_time"]}
+"""How usage records without a readable week are merged: once per report file."""
 WORKBOOK_GLOB = r"^.*\.xls.*$"
 """File names the workbook scan picks up: the glob ``*.xls*`` (case-sensitive)."""
 
