@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from traywise.llm.linking import components, links_between_components, links_with_groups, shingle_sets, similar_groups
 from traywise.llm.tables import saved
 
-SPARE = 5
+SPARE = 10
 """Percent of a document's tokens by which its first tokens are more than needed, so that several must be shared."""
 
 
