@@ -1,11 +1,13 @@
 """Keyed merges: the latest saved workbook wins whatever the batching, order or replays."""
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, rows_of
 from traywise import jobs
+from traywise.config import persist, release_persisted
 from traywise.plans import workbooks as WB
 from traywise.sources import keyed_table as KT
 from traywise.sources.tables import read_table
@@ -60,13 +62,53 @@ def test_a_second_run_merges_into_the_table_of_the_first(spark, tmp_path):
     assert {r.store_id for r in again.filter("total_sales = 1.5").collect()} >= {-1, day.first().store_id}
 
 
+def test_compaction_keeps_the_winners_and_takes_later_merges(spark, tmp_path):
+    def day(store, sales, path, month):
+        return store, dt.date(2025, 1, 1), sales, path, dt.datetime(2025, month, 1)
+
+    def merge(*rows):
+        KT.merge_keyed(root, spark.createDataFrame(
+            rows, "store_id long, date date, total_sales double, path string, modification_time timestamp_ntz"), **RULE)
+
+    root, cols = str(tmp_path / "t"), ["store_id", "total_sales"]
+    merge(day(1, 10.0, "a", 2), day(2, 40.0, "d", 1))
+    merge(day(1, 20.0, "b", 4))
+    before = _table(spark, root, cols)
+    KT.compact_merged(spark, root, **RULE)
+    assert _table(spark, root, cols) == before == [(1, 20.0), (2, 40.0)]
+    assert spark.read.parquet(KT._current(spark, root)).count() == 2
+    # A revision older than the compacted one still loses, a newer one wins, and a version without Spark's mark is not read.
+    merge(day(1, 15.0, "c", 3), day(2, 50.0, "e", 2))
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/{KT.VERSIONS}/9")
+    assert _table(spark, root, cols) == [(1, 20.0), (2, 50.0)]
+    KT.compact_merged(spark, root, **RULE)
+    assert _table(spark, root, cols) == [(1, 20.0), (2, 50.0)]
+
+
+def test_a_table_whose_batches_held_no_row_is_empty(spark, tmp_path):
+    rows = spark.range(0).withColumnRenamed("id", "store_id")
+    KT.append_batch(rows, str(tmp_path), 0)
+    assert KT.read_batches(spark, str(tmp_path), rows.schema).count() == 0
+
+
+def test_a_job_leaves_what_others_persisted(spark):
+    shared = persist(spark.range(3))
+    other = threading.Thread(target=release_persisted)
+    other.start()
+    other.join()
+    assert shared.is_cached
+    release_persisted()
+    assert not shared.is_cached
+
+
 def test_a_repeated_batch_counts_once(spark, tmp_path):
     root = str(tmp_path / "batches")
     KT.append_batch(spark.range(3).withColumnRenamed("id", "store_id"), root, 0)
     # The first attempt of batch 1 stopped before all of its rows were stored.
     KT.append_batch(spark.range(10, 12).withColumnRenamed("id", "store_id"), root, 1)
     KT.append_batch(spark.range(10, 15).withColumnRenamed("id", "store_id"), root, 1)
-    assert sorted(r.store_id for r in KT.read_batches(spark, root).collect()) == [0, 1, 2, 10, 11, 12, 13, 14]
+    schema = spark.range(0).withColumnRenamed("id", "store_id").schema
+    assert sorted(r.store_id for r in KT.read_batches(spark, root, schema).collect()) == [0, 1, 2, 10, 11, 12, 13, 14]
 
 
 def test_weekly_upsert_one_row_per_period(spark):

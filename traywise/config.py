@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -106,24 +107,26 @@ def ship_package(spark: SparkSession, module) -> None:
     _SHIPPED.add(key)
 
 
-_PERSISTED: list = []
+_PERSISTED = threading.local()
+"""What each thread persisted. Jobs and stream batches that run at the same time have threads of their own."""
 
 
 def persist(df, level=None):
     """Persist a DataFrame that several branches of one job read, and remember it.
 
-    :func:`release_persisted` drops everything persisted this way; jobs call it
+    :func:`release_persisted` drops what the same thread persisted this way; jobs call it
     when they start, so a long-lived session does not accumulate cached
     blocks. Releasing never changes results: unpersisted data is recomputed
     from its lineage when read again.
     """
     from pyspark import StorageLevel
 
-    _PERSISTED.append(df)
+    _PERSISTED.__dict__.setdefault("frames", []).append(df)
     return df.persist(level or StorageLevel.MEMORY_AND_DISK)
 
 
 def release_persisted() -> None:
-    """Unpersist every DataFrame persisted with :func:`persist` so far."""
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist()
+    """Unpersist every DataFrame that this thread persisted with :func:`persist` so far."""
+    frames = _PERSISTED.__dict__.get("frames", [])
+    while frames:
+        frames.pop().unpersist()
