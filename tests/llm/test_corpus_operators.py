@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from traywise.llm import (byte_bpe, exact_dedup, fingerprints, jaccard_join, language_id, line_quality, linking, mixing, near_dedup,
-                          repeated_passages, sharding, token_counts)
+                          repeated_passages, sharding, tables, token_counts)
 from traywise.llm.arrow_text import even_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string, block string"
@@ -322,3 +322,16 @@ def test_even_slices_hold_every_row_in_order(values):
     slices = list(even_slices(pa.array(values, pa.string() if not values or values == [None] else None), 10))
     assert [row for part in slices for row in part.to_pylist()] == values
     assert all(len(part) <= 1 or sum(len(row or "") for row in part.to_pylist()) < 10 for part in slices)
+
+
+def test_saved_tables_send_workers_few_rows_at_a_time(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows], pa.int64())})
+
+    found = tables.saved(spark.range(0, 5000, numPartitions=1).mapInArrow(sizes, "rows long"))
+    assert [row.rows for row in found.collect()] == [tables.BATCH_ROWS] * 5
+    assert spark.conf.get(setting) == before

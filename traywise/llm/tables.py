@@ -1,6 +1,9 @@
 """Helpers shared by the corpus operators: saved intermediate tables and running totals."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -10,6 +13,23 @@ WHITE_SPACE = "\\x20\\x09-\\x0D"
 """Space and the ASCII controls from tab to carriage return, for a regular expression's class."""
 
 
+BATCH_ROWS = 1000
+"""Rows that go to a Python worker at a time. Whole texts are long, and a batch is held by Spark and the worker at once."""
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started within send Python workers at most ``BATCH_ROWS`` rows at a time; fewer if the session says so."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back.
 
@@ -17,7 +37,8 @@ def saved(df: DataFrame) -> DataFrame:
     executor costs a re-read and not the whole lineage, and joins see real sizes.
     """
     path = work_path(df.sparkSession, "corpus")
-    df.write.mode("append").parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
