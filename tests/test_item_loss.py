@@ -25,3 +25,10 @@ def test_items_reports_and_second_copies(spark):
     found = {r.item: tuple(r)[2:] for r in IL.item_loss(cells, files).collect()}
     # The first copy of week 1 was saved later. Ham counts week 1 and both undated reports.
     assert found == {"Bread": (2, 2.0, 1.25), "bread": (1, None, 1.0), "Ham": (3, 12.0, 5.0)}
+
+
+def test_report_without_cost_columns_still_counts(spark):
+    cells = _report(spark, "Week 1, 2025.xlsx", ["Bread", -3, -1.5]).unionByName(_cells(
+        spark, [("Usage", [(1, ["Item", "Unit"]), (2, ["Bread", "each"])])], path="/raw/Week 2, 2025.xlsx"))
+    found = IL.item_loss(cells, spark.createDataFrame([], WORKBOOK_FILES)).collect()
+    assert [tuple(r)[1:] for r in found] == [("Bread", 2, 3.0, 1.5)]

@@ -84,3 +84,11 @@ def test_several_items_at_once(spark):
     got = {(r.item, r.actual_usage) for r in WB.extract_item_usage(
         _cells(spark, sheet), [ITEM, "Wheat Loaf 16 ct", "Turkey Breast 5 lb"]).collect()}
     assert got == {(ITEM, 5.0), ("Wheat Loaf 16 ct", 6.0)}
+
+
+def test_only_wanted_labels_are_read_for_each_item(spark):
+    cells = _cells(spark, [("Usage", [(1, ["Item", *(f"Column {i}" for i in range(9)), "Cost"])]
+                            + [(r, [f"item {r}", *range(9), r / 2]) for r in range(2, 6)])])
+    found = UL.labelled_record_cells(cells, items=None, labels=["Cost"]).collect()
+    # The header's own texts have no record below them.
+    assert sorted((r.item, r.label, r.col, r.num, r.has_cell) for r in found) == [(f"item {r}", "Cost", 11, r / 2, True) for r in range(2, 6)]

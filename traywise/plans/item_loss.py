@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from traywise.functions import parsing as P
 from traywise.functions import sql_text as S
 from traywise.operators import usage_layout as UL
+from traywise.schemas import METRIC_HEADERS
 
 
 def item_loss(cells: DataFrame, files: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def item_loss(cells: DataFrame, files: DataFrame) -> DataFrame:
 
     Returns ``store_id, item, reports, unused_units, unused_cost``.
     """
-    records = UL.metric_pivot(UL.labelled_record_cells(cells, items=None)).select(
+    headers = [(header, name) for header, name in METRIC_HEADERS if name in ("usage_variance", "usage_variance_usd")]
+    records = UL.metric_pivot(UL.labelled_record_cells(cells, items=None, labels=[header for header, _ in headers]), headers).select(
         "store_id", "item", "path", "usage_variance", "usage_variance_usd",
         P.report_week("file").alias("week"), P.report_year("file").alias("year"))
     saved = records.join(files.select("path", "modification_time"), "path", "left")
